@@ -98,7 +98,7 @@ def fact_rows(silver: DataFrame, dim_crypto_df: DataFrame) -> DataFrame:
         "category_key",
         "platform_key",
         *schemas.FACT_MEASURES,
-        F.col("market_cap_rank").cast("long").alias("market_cap_rank"),
+        F.col("market_cap_rank").try_cast("long").alias("market_cap_rank"),
     )
 
 
