@@ -462,3 +462,47 @@ def market_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def asset_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _warehouse_tables(spark, tables_dir)
     return dash.asset_detail(t["fact"], t["assets"], t["calendar"], DETAIL_NAMES)
+
+
+# ---------------------------------------------------------------- Streaming
+
+
+def _landing(tables_dir: str) -> str:
+    """The landing zone the page stream reads: the page table's file in the table folder."""
+    return f"{tables_dir.rstrip('/')}::market_pages.parquet"
+
+
+def stream_bronze_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream every landed page into Bronze and return the envelopes read back."""
+    from ..streaming.landing import StreamPaths, run_bronze_landing
+
+    prepare(spark)
+    paths = StreamPaths(new_run_folder(spark, "stream-bronze"))
+    records = feed_src.read_feed(spark, tables_dir).records
+    run_bronze_landing(spark, _landing(tables_dir), records, paths, max_files_per_trigger=1)
+    return bronze_src.envelope_rows(bronze_src.read_bronze(spark, paths.bronze))
+
+
+def stream_silver_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream landed pages, keeping Silver current per touched run date; return Silver."""
+    from ..streaming.landing import StreamPaths, read_silver_result, run_silver_clean
+
+    prepare(spark)
+    paths = StreamPaths(new_run_folder(spark, "stream-silver"))
+    records = feed_src.read_feed(spark, tables_dir).records
+    run_silver_clean(spark, _landing(tables_dir), records, paths, max_files_per_trigger=1)
+    return read_silver_result(spark, paths)
+
+
+def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream landed pages through Silver, Gold and the warehouse; return the warehouse facts."""
+    from ..streaming.landing import StreamPaths, run_incremental_ingest
+
+    prepare(spark)
+    root, wh = _new_warehouse(spark, "stream-ingest")
+    paths = StreamPaths(root)
+    records = feed_src.read_feed(spark, tables_dir).records
+    initial = _initial(spark, tables_dir)
+    run_incremental_ingest(spark, _landing(tables_dir), records, paths, wh, _mapping(spark, tables_dir), initial, 1)
+    wh.create(initial)
+    return wh.read("fact_crypto_prices")
