@@ -25,6 +25,35 @@ def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def number_in_buckets(
+    df: DataFrame,
+    bucket: Column,
+    order: Sequence[Column],
+    group_cols: Sequence[str] = (),
+    name: str = "n",
+) -> DataFrame:
+    """Number rows 1..n within each group by ``order``, one small window per bucket.
+
+    ``bucket`` is an integral column that never decreases along ``order`` within a group.
+    A window over a whole group would pull the group into one task; a day of quotes, or
+    every asset name, can be a large share of all rows. Instead the bucket sizes (a small
+    table) give each bucket its starting offset through a running sum, and ``row_number``
+    runs only within a bucket.
+    """
+    group_cols = list(group_cols)
+    tagged = df.withColumn("_bucket", bucket.cast("long"))
+    keys = group_cols + ["_bucket"]
+    sizes = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*keys).orderBy(*order)
+    return (
+        tagged.join(offsets, keys)
+        .withColumn(name, (F.row_number().over(within) + F.col("_offset")).cast("long"))
+        .drop("_bucket", "_offset")
+    )
+
+
 def dense_number(
     df: DataFrame,
     order_col: str,
@@ -35,27 +64,61 @@ def dense_number(
 ) -> DataFrame:
     """Number rows 1..n within each group, ordered by ``(*prefix_cols, order_col)``.
 
-    ``order_col`` is integral and unique within ``(group, prefix)``. A window over a whole
-    group would pull the group into one task; a day of quotes can hold a large share of
-    all rows. Instead rows are cut into buckets of ``order_col // bucket``; the bucket
-    sizes (a small table) give each bucket its starting offset through a running sum, and
-    ``row_number`` runs only within a bucket.
+    ``order_col`` is integral and unique within ``(group, prefix)``; rows are cut into
+    buckets of ``order_col // bucket`` (see :func:`number_in_buckets`). Prefix columns
+    (such as a run date ahead of a position) become part of the bucket: buckets are
+    ranked by (prefix, slice) inside each group.
     """
     group_cols = list(group_cols)
     prefix_cols = list(prefix_cols)
-    tagged = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket)).cast("long"))
-    bucket_keys = group_cols + prefix_cols + ["_bucket"]
-    sizes = tagged.groupBy(*bucket_keys).agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(*group_cols).orderBy(*prefix_cols, "_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = sizes.select(*bucket_keys, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*bucket_keys).orderBy(order_col)
-    return (
-        tagged.join(offsets, bucket_keys)
-        .withColumn(name, (F.row_number().over(within) + F.col("_offset")).cast("long"))
-        .drop("_bucket", "_offset")
+    slice_ = F.floor(F.col(order_col) / F.lit(bucket)).cast("long")
+    if not prefix_cols:
+        return number_in_buckets(df, slice_, [F.col(order_col)], group_cols, name)
+    # Rank the distinct (prefix, slice) pairs densely; that rank is the bucket.
+    tagged = df.withColumn("_slice", slice_)
+    pairs = tagged.select(*group_cols, *prefix_cols, "_slice").distinct()
+    ranked = pairs.withColumn(
+        "_pair", F.dense_rank().over(Window.partitionBy(*group_cols).orderBy(*prefix_cols, "_slice"))
     )
+    joined = tagged.join(ranked, group_cols + prefix_cols + ["_slice"])
+    out = number_in_buckets(joined, F.col("_pair"), [F.col(c) for c in prefix_cols] + [F.col(order_col)], group_cols, name)
+    return out.drop("_slice", "_pair")
+
+
+def rank_by_value(
+    df: DataFrame,
+    value: str,
+    name_col: str = "name",
+    alias: str = "position",
+    rows_per_bucket: int = NUMBERING_BUCKET,
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """1-based position by ``value`` descending, ties by name in binary order, NULL name last.
+
+    Rows are bucketed by approximate quantiles of the value, so equal values share a bucket
+    and buckets follow the sort order; each bucket is then numbered on its own (see
+    :func:`number_in_buckets`). The input is checkpointed first because it is read three
+    times: to count, to find quantiles, and to number.
+    """
+    base = df.checkpoint()
+    n = base.count()
+    k = max(1, -(-n // rows_per_bucket))
+    if k == 1:
+        bucket = F.when(F.col(name_col).isNull(), F.lit(1)).otherwise(F.lit(0))
+    else:
+        probs = [i / k for i in range(1, k)]
+        cuts = base.agg(F.percentile_approx(value, probs, accuracy)).first()[0]
+        cuts_col = F.array(*[F.lit(float(c)) for c in cuts])
+        larger = F.size(F.filter(cuts_col, lambda c: c > F.col(value)))
+        # A NULL value sorts after every value of a named row, so it takes the last such bucket.
+        bucket = (
+            F.when(F.col(name_col).isNull(), F.lit(k))
+            .when(F.col(value).isNull(), F.lit(k - 1))
+            .otherwise(larger)
+        )
+    order = [F.col(name_col).isNull().asc(), F.col(value).desc(), F.col(name_col).asc()]
+    out = number_in_buckets(base, bucket, order, name="_pos")
+    return out.withColumn(alias, F.col("_pos").cast("int")).drop("_pos")
 
 
 def exact_sum(c: Column | str) -> Column:
@@ -67,11 +130,3 @@ def exact_sum(c: Column | str) -> Column:
     """
     c = F.col(c) if isinstance(c, str) else c
     return F.sum(c.cast("decimal(38,8)")).cast("double")
-
-
-def name_position(order_value: str, name_col: str = "name", alias: str = "position") -> Column:
-    """1-based rank by ``order_value`` descending, ties by name in binary order, NULL name last."""
-    w = Window.orderBy(
-        F.col(name_col).isNull().asc(), F.col(order_value).desc(), F.col(name_col).asc()
-    )
-    return F.row_number().over(w).cast("int").alias(alias)

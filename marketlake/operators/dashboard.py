@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas, seeds
-from .common import broadcast_checked, exact_sum, name_position
+from .common import broadcast_checked, exact_sum, rank_by_value
 
 PANELS = [
     "kpi_current_price",
@@ -108,7 +108,7 @@ def ranked_by_name(fact: DataFrame, assets: DataFrame, value: Column, alias: str
     """Sum a per-fact value by asset name, rank descending (ties by name, NULL name last)."""
     per_key = fact.groupBy("crypto_key").agg(F.sum(value.cast("decimal(38,8)")).alias("_v"))
     per_name = _named(per_key, assets).groupBy("name").agg(F.sum("_v").cast("double").alias(alias))
-    ranked = per_name.select("name", alias, name_position(alias))
+    ranked = rank_by_value(per_name, alias).select("name", alias, "position")
     if limit is not None:
         ranked = ranked.where(F.col("position") <= limit)
     return ranked

@@ -70,7 +70,7 @@ def run_silver(
         lake.write_partitions(silver_frame(raw, accepted), silver_root)
     if rejected:
         lake.clear_partitions(spark, silver_root, lake.SILVER_READ_SCHEMA, sorted(rejected))
-    lake.write_partitions(report, quarantine_root)
+    lake.write_partitions(report, quarantine_root, bounded=True)
     rows = {d: kept[d] for d in accepted}
     return SilverRun(report, accepted, rejected, rows)
 
@@ -121,9 +121,10 @@ def run_gold(
             "dim_date": dim_date.where(F.col("run_date").isin(ok)),
             "fact_crypto_prices": fact.where(F.col("run_date").isin(ok)),
         }
+        day_bounded = {"dim_category", "dim_platform", "dim_date"}
         for name, df in tables.items():
             cols = ["run_date"] + schemas.columns(schemas.WAREHOUSE_TABLES[name])
-            lake.write_partitions(df.select(*cols), f"{gold_root}/{name}")
+            lake.write_partitions(df.select(*cols), f"{gold_root}/{name}", bounded=name in day_bounded)
     counts = [
         lake.read_gold(spark, gold_root, name, ok, require=False)
         .groupBy("run_date")

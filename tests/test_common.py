@@ -46,3 +46,18 @@ def test_exact_quantiles_match_numpy_interpolation(spark, accuracy):
 def test_exact_quantiles_small_example(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double")
     assert exact_quantiles(df, "v") == [1.75, 2.5, 4.75]
+
+
+@pytest.mark.parametrize("rows_per_bucket", [1, 4, 1_000_000])
+def test_rank_by_value_matches_a_global_sort(spark, rows_per_bucket):
+    from marketlake.operators.common import rank_by_value
+
+    rng = random.Random(rows_per_bucket)
+    rows = [(f"n{i:03d}", float(rng.choice([1, 2, 2, 3, 5, 8, 8, 8]))) for i in range(60)]
+    rows += [(None, 100.0), ("z-null-value", None)]
+    df = spark.createDataFrame(rows, "name string, v double")
+    got = {r.name: r.position for r in rank_by_value(df, "v", rows_per_bucket=rows_per_bucket).collect()}
+    named = sorted((r for r in rows if r[0] is not None), key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+    want = {name: i + 1 for i, (name, _) in enumerate(named)}
+    want[None] = len(rows)
+    assert got == want
