@@ -165,3 +165,29 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def key_drift(source_dim: DataFrame, merged_assets: DataFrame) -> DataFrame:
+    """Per asset id: how its batch-local keys moved across run dates, next to its warehouse key.
+
+    A positional load attaches each day's facts to that day's batch key; when the batch
+    keys of an asset differ between days, or its first batch key is not the key the
+    warehouse keeps for it, its positional facts land on other assets. One aggregation per
+    coin_id, then a join to the merged asset dimension on coin_id.
+    """
+    per_id = source_dim.groupBy("coin_id").agg(
+        F.count_distinct("run_date").alias("days"),
+        F.count_distinct("crypto_key").alias("batch_keys"),
+        F.min_by("crypto_key", F.col("run_date")).alias("first_batch_key"),
+    )
+    keys = merged_assets.select("coin_id", F.col("crypto_key").alias("warehouse_key"))
+    out = per_id.join(keys, "coin_id", "left")
+    drifted = (F.col("batch_keys") > 1) | (F.col("first_batch_key") != F.col("warehouse_key"))
+    return out.select(
+        "coin_id",
+        F.col("days").cast("long").alias("days"),
+        F.col("batch_keys").cast("long").alias("batch_keys"),
+        "first_batch_key",
+        "warehouse_key",
+        F.coalesce(drifted, F.lit(True)).alias("drifted"),
+    )

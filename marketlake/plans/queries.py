@@ -204,7 +204,8 @@ def dim_crypto(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold_ops.dim_date(_silver(spark, tables_dir))
+    """The calendar of every accepted batch, ordered by run date, then date key."""
+    return gold_ops.dim_date(_silver(spark, tables_dir)).orderBy("run_date", "date_key")
 
 
 def distinct_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,6 +330,13 @@ def merge_dim_crypto(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh_ops.merge_dim_crypto(dim, target, stable_keys=True)
 
 
+def key_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per asset id, whether per-day positional keys would misattach its facts."""
+    _, dim = _gold(spark, tables_dir)
+    target = feed_src.read_table(spark, tables_dir, "loaded_assets")
+    return wh_ops.key_drift(dim, wh_ops.merge_dim_crypto(dim, target, stable_keys=True))
+
+
 def merge_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     dates = gold_ops.dim_date(_silver(spark, tables_dir))
     target = feed_src.read_table(spark, tables_dir, "loaded_calendar")
