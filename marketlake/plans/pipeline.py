@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas, seeds
 from ..operators import gold as gold_ops
@@ -107,6 +108,9 @@ def run_gold(
     spark: SparkSession, silver_root: str, gold_root: str, dates: list[dt.date], mapping: DataFrame
 ) -> GoldRun:
     """Build the five Gold tables of the given batches; write those that pass integrity."""
+    if not dates:
+        empty = spark.createDataFrame([], "run_date date, table_name string, row_count bigint")
+        return GoldRun(empty, [], {})
     silver = lake.read_silver(spark, silver_root, dates)
     dim_crypto, dim_date, fact, integrity = build_gold_frames(spark, silver, mapping)
     checks = integrity.select("run_date", "ok", "failed_key").collect()
@@ -210,6 +214,12 @@ def run_load(
 ) -> LoadRun:
     """Load the given Gold batches into the warehouse, creating its tables if absent."""
     warehouse.create(initial)
+    if not dates:
+        return LoadRun(
+            spark.createDataFrame([], "date_key bigint, skipped_rows bigint, run_dates bigint"),
+            spark.createDataFrame([], T.StructType([T.StructField("run_date", T.DateType())] + schemas.FACT.fields)),
+            spark.createDataFrame([], "run_date date, date_key bigint, fact_rows bigint, ok boolean"),
+        )
     dim_crypto_src = lake.read_gold(spark, gold_root, "dim_crypto", dates)
     dim_date_src = lake.read_gold(spark, gold_root, "dim_date", dates)
     fact_src = lake.read_gold(spark, gold_root, "fact_crypto_prices", dates)

@@ -25,7 +25,7 @@ from ..session import new_run_folder, prepare
 from ..sources import bronze as bronze_src
 from ..sources import feed as feed_src
 from ..sources import lake
-from ..sources.warehouse import Warehouse, declared_columns
+from ..sources.warehouse import Warehouse, check_created, declared_columns
 from . import pipeline
 
 # The feed's published run-date range.
@@ -301,6 +301,7 @@ def warehouse_create(spark: SparkSession, tables_dir: str) -> DataFrame:
     initial = _initial(spark, tables_dir, with_categories=True)
     wh.create(initial)
     wh.create(initial)
+    check_created(wh)
     return declared_columns(spark)
 
 
