@@ -220,9 +220,11 @@ def run_load(
             spark.createDataFrame([], T.StructType([T.StructField("run_date", T.DateType())] + schemas.FACT.fields)),
             spark.createDataFrame([], "run_date date, date_key bigint, fact_rows bigint, ok boolean"),
         )
-    dim_crypto_src = lake.read_gold(spark, gold_root, "dim_crypto", dates)
-    dim_date_src = lake.read_gold(spark, gold_root, "dim_date", dates)
+    # The five Gold tables of a date are written together, so checking the fact for
+    # missing dates covers the dimensions too.
     fact_src = lake.read_gold(spark, gold_root, "fact_crypto_prices", dates)
+    dim_crypto_src = lake.read_gold(spark, gold_root, "dim_crypto", dates, require=False)
+    dim_date_src = lake.read_gold(spark, gold_root, "dim_date", dates, require=False)
     return load_frames(warehouse, dim_crypto_src, dim_date_src, fact_src, stable_keys)
 
 
