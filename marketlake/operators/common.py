@@ -25,6 +25,15 @@ def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def broadcast_days(df: DataFrame) -> DataFrame:
+    """Broadcast a table keyed by dates: its size is bounded by the calendar, not by the data.
+
+    One row per day (or per run date and carried date) stays in the thousands over
+    decades of history, so no size check is needed.
+    """
+    return F.broadcast(df)
+
+
 def number_in_buckets(
     df: DataFrame,
     bucket: Column,

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas, seeds
-from .common import broadcast_checked, exact_sum, rank_by_value
+from .common import broadcast_checked, broadcast_days, exact_sum, rank_by_value
 
 PANELS = [
     "kpi_current_price",
@@ -38,7 +38,7 @@ def star_view(
     asset side grows with the number of assets and is broadcast only after a size check.
     """
     a = broadcast_checked(assets.select("crypto_key", "coin_id", "name", "symbol"))
-    c = broadcast_checked(calendar.select(*schemas.columns(schemas.DIM_DATE)))
+    c = broadcast_days(calendar.select(*schemas.columns(schemas.DIM_DATE)))
     cat = F.broadcast(categories.select("category_key", "category_name", "category_desc"))
     plat = F.broadcast(platforms.select("platform_key", "platform_name", "blockchain"))
     joined = (
@@ -88,7 +88,7 @@ def name_day_totals(fact: DataFrame, assets: DataFrame, calendar: DataFrame) ->
         F.sum((F.col("high_24h") - F.col("low_24h")).cast("decimal(38,8)")).alias("range"),
     )
     dated = _named(per_key, assets).join(
-        broadcast_checked(calendar.select("date_key", "full_date")), "date_key", "left"
+        broadcast_days(calendar.select("date_key", "full_date")), "date_key", "left"
     )
     return dated.groupBy("name", "full_date", "category_key", "platform_key").agg(
         F.sum("price").alias("price"), F.sum("cap").alias("cap"), F.sum("range").alias("range")
@@ -135,7 +135,7 @@ def price_evolution(
         F.sum(F.col("current_price").cast("decimal(38,8)")).alias("_p")
     )
     named = _select_names(_named(per_key, assets), names)
-    dated = named.join(broadcast_checked(calendar.select("date_key", "full_date")), "date_key", "left")
+    dated = named.join(broadcast_days(calendar.select("date_key", "full_date")), "date_key", "left")
     return dated.groupBy("name", "full_date").agg(F.sum("_p").cast("double").alias("total_current_price"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas, seeds
 from ..functions import calendar_columns, date_key, fact_id, finite_or, is_finite
-from .common import broadcast_checked, dense_number
+from .common import broadcast_checked, broadcast_days, dense_number
 
 
 def seed_lookup(ids: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def gold_integrity(
     broadcast; the calendar of a batch is bounded by days.
     """
     ck = dim_crypto_df.select("run_date", "crypto_key", F.lit(True).alias("_a")).distinct()
-    dk = broadcast_checked(dim_date_df.select("run_date", "date_key", F.lit(True).alias("_d")).distinct())
+    dk = broadcast_days(dim_date_df.select("run_date", "date_key", F.lit(True).alias("_d")).distinct())
     cat = F.broadcast(categories.select("category_key", F.lit(True).alias("_c")).distinct())
     plat = F.broadcast(platforms.select("platform_key", F.lit(True).alias("_p")).distinct())
     f = (

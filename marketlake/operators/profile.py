@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .. import schemas
 
 SILVER_PROFILE_COLUMNS = [
     "coin_id",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import iso_utc_timestamp, json_number, normalize_symbol
-from .common import broadcast_checked
+from .common import broadcast_days
 
 # Silver batch rules in the order they are checked; the first failure rejects the batch.
 SILVER_RULES = ["empty", "duplicate_coin_id", "price_not_positive", "market_cap_negative", "rank_missing"]
@@ -201,7 +201,7 @@ def accepted_dates(report: DataFrame) -> DataFrame:
 def silver_rows(raw: DataFrame, report: DataFrame) -> DataFrame:
     """The Silver table: kept records of accepted batches, typed and normalized."""
     kept = kept_records(raw)
-    ok_days = broadcast_checked(accepted_dates(report))
+    ok_days = broadcast_days(accepted_dates(report))
     rows = kept.join(ok_days, "run_date", "left_semi")
     return rows.select(
         "run_date",

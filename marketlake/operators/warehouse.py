@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import date_key, fact_id
-from .common import broadcast_checked, dense_number
+from .common import broadcast_days, dense_number
 from .gold import fact_impute
 
 
@@ -78,13 +78,13 @@ def merge_dim_date(source_dates: DataFrame, target: DataFrame) -> DataFrame:
 
 def loaded_dates(incoming: DataFrame, target: DataFrame) -> DataFrame:
     """Distinct date_keys of incoming facts that the target fact table already holds."""
-    held = broadcast_checked(target.select("date_key").distinct())
+    held = broadcast_days(target.select("date_key").distinct())
     return incoming.select("date_key").distinct().join(held, "date_key", "left_semi")
 
 
 def skip_loaded_dates(incoming: DataFrame, target: DataFrame) -> DataFrame:
     """Per already-loaded date_key: incoming facts dropped and the run dates they came from."""
-    held = broadcast_checked(target.select("date_key").distinct())
+    held = broadcast_days(target.select("date_key").distinct())
     skipped = incoming.join(held, "date_key", "left_semi")
     return skipped.groupBy("date_key").agg(
         F.count(F.lit(1)).alias("skipped_rows"), F.count_distinct("run_date").alias("run_dates")
@@ -93,10 +93,10 @@ def skip_loaded_dates(incoming: DataFrame, target: DataFrame) -> DataFrame:
 
 def facts_to_load(incoming: DataFrame, target: DataFrame) -> DataFrame:
     """Incoming facts that survive the date-only skip and the earliest-run_date rule."""
-    held = broadcast_checked(target.select("date_key").distinct())
+    held = broadcast_days(target.select("date_key").distinct())
     fresh = incoming.join(held, "date_key", "left_anti")
     earliest = fresh.groupBy("date_key").agg(F.min("run_date").alias("run_date"))
-    return fresh.join(broadcast_checked(earliest), ["date_key", "run_date"], "left_semi")
+    return fresh.join(broadcast_days(earliest), ["date_key", "run_date"], "left_semi")
 
 
 def fact_append(incoming: DataFrame, target: DataFrame, assets: DataFrame | None = None) -> DataFrame:
@@ -118,7 +118,7 @@ def fact_append(incoming: DataFrame, target: DataFrame, assets: DataFrame | None
 def load_validate(facts: DataFrame, run_dates: DataFrame) -> DataFrame:
     """Per run date: warehouse facts whose date_key is the run date itself; ok when any."""
     keyed = run_dates.select("run_date").distinct().select("run_date", date_key("run_date").alias("date_key"))
-    keys = broadcast_checked(keyed.select("date_key"))
+    keys = broadcast_days(keyed.select("date_key"))
     counts = facts.select("date_key").join(keys, "date_key", "left_semi").groupBy("date_key").agg(
         F.count(F.lit(1)).alias("fact_rows")
     )
@@ -141,8 +141,10 @@ def referential_integrity(
     f = fact.select(*[k for k, _ in checks])
     for i, (k, dim) in enumerate(checks):
         keys = dim.select(k).distinct().withColumn(f"_hit{i}", F.lit(True))
-        if k in ("category_key", "platform_key", "date_key"):
-            keys = broadcast_checked(keys)
+        if k == "date_key":
+            keys = broadcast_days(keys)
+        elif k in ("category_key", "platform_key"):
+            keys = F.broadcast(keys)  # fixed lists of 8 and 9 keys
         f = f.join(keys, k, "left")
     counts = f.agg(*[F.count_if(F.col(f"_hit{i}").isNull()).alias(k) for i, (k, _) in enumerate(checks)])
     stack = ", ".join(f"{i + 1}, '{k}', `{k}`" for i, (k, _) in enumerate(checks))

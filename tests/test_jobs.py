@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from compare import data_dir, diff, duckdb_rows
 from marketlake.plans import queries
