@@ -76,6 +76,40 @@ def run_silver(
     return SilverRun(report, accepted, rejected, rows)
 
 
+def require_landed(coverage: DataFrame) -> None:
+    """Refuse a requested range with days that have nothing landed, naming those days.
+
+    ``coverage`` is ``operators.profile.bronze_date_coverage`` over the requested range:
+    one row per calendar day, so this collects at most one row per day.
+    """
+    missing = [r["run_date"] for r in coverage.where(~F.col("present")).select("run_date").orderBy("run_date").collect()]
+    if missing:
+        raise FileNotFoundError("no landed pages for run dates " + ", ".join(d.isoformat() for d in missing))
+
+
+def run_silver_range(
+    spark: SparkSession,
+    pages: DataFrame,
+    records: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    silver_root: str,
+    quarantine_root: str,
+) -> SilverRun:
+    """Silver for every day of [start, end]; fails before any write if a day has nothing landed.
+
+    ``pages`` and ``records`` are the landing-zone tables; the range filter reaches the
+    page scan.
+    """
+    from ..operators.profile import bronze_date_coverage
+    from ..sources import feed as feed_src
+
+    counted = feed_src.counted_pages(feed_src.in_range(pages, start, end))
+    raw = feed_src.unnest_records(counted, records)
+    require_landed(bronze_date_coverage(counted, raw, start, end))
+    return run_silver(spark, counted, raw, silver_root, quarantine_root)
+
+
 # ---------------------------------------------------------------- Gold
 
 

@@ -90,3 +90,38 @@ def test_positional_keys_reproduce_drift(spark, scratch):
     assert caps == {"Bitcoin": 4080, "Ethereum": 1900, "Tether": 1560, "Dogecoin": 300, "Stale": 300}
     keys = {r.coin_id: r.crypto_key for r in assets.collect()}
     assert keys["dogecoin"] == 4 and keys["stalecoin"] == 4
+
+
+def test_requested_range_with_a_missing_day_is_refused_before_writing(spark, scratch):
+    import os
+
+    pages, records = feed_frames(spark, GOLDEN)
+    root = f"{scratch}/range-{uuid.uuid4().hex[:8]}"
+    with pytest.raises(FileNotFoundError, match="2025-01-17"):
+        pipeline.run_silver_range(
+            spark, pages, records, dt.date(2025, 1, 15), dt.date(2025, 1, 17), f"{root}/silver", f"{root}/q"
+        )
+    assert not os.path.exists(f"{root}/silver")
+    run = pipeline.run_silver_range(
+        spark, pages, records, dt.date(2025, 1, 15), dt.date(2025, 1, 16), f"{root}/silver", f"{root}/q"
+    )
+    assert run.accepted == [dt.date(2025, 1, 15), dt.date(2025, 1, 16)]
+
+
+def test_bronze_rewrite_replaces_only_the_dates_written(spark, scratch):
+    import os
+
+    from marketlake.sources import bronze as bronze_src
+
+    pages, records = feed_frames(spark, GOLDEN)
+    counted = feed_src.counted_pages(pages)
+    root = f"{scratch}/bronze-{uuid.uuid4().hex[:8]}"
+    bronze_src.write_bronze(bronze_src.build_envelopes(counted, records), root)
+    day2 = sorted(os.listdir(f"{root}/run_date=2025-01-16"))
+    before = bronze_src.read_bronze(spark, root).collect()
+    day1 = counted.where(F.col("run_date") == "2025-01-15")
+    for _ in range(2):
+        bronze_src.write_bronze(bronze_src.build_envelopes(day1, records), root)
+    assert sorted(os.listdir(f"{root}/run_date=2025-01-16")) == day2
+    after = bronze_src.read_bronze(spark, root).collect()
+    assert sorted(map(repr, after)) == sorted(map(repr, before))
