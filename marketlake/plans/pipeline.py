@@ -110,6 +110,28 @@ def run_silver_range(
     return run_silver(spark, counted, raw, silver_root, quarantine_root)
 
 
+def run_silver_from_bronze(
+    spark: SparkSession,
+    bronze_root: str,
+    silver_root: str,
+    quarantine_root: str,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+) -> SilverRun:
+    """Silver from stored Bronze envelopes instead of the landing-zone tables.
+
+    Bronze holds one envelope per page slot already, so its pages are the counted pages;
+    unnesting the envelopes gives the same records as the landing zone would.
+    """
+    from ..sources import bronze as bronze_src
+    from ..sources import feed as feed_src
+
+    bronze = feed_src.in_range(bronze_src.read_bronze(spark, bronze_root), start, end)
+    pages = bronze_src.bronze_pages(bronze)
+    raw = bronze_src.unnest_bronze(bronze)
+    return run_silver(spark, pages, raw, silver_root, quarantine_root)
+
+
 # ---------------------------------------------------------------- Gold
 
 
