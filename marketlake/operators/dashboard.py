@@ -315,3 +315,32 @@ def asset_detail(
     return dashboard_panels(
         totals, None, None, names, panels=["kpi_current_price", "kpi_market_cap", "volatility", "price_evolution"]
     )
+
+
+def daily_returns(fact: DataFrame, assets: DataFrame) -> DataFrame:
+    """Day-over-day price change per asset key, from one loaded day to the next.
+
+    The window is partitioned by crypto_key and ordered by date_key, so a partition holds
+    one asset's days: bounded by the number of loaded days, however many assets there are.
+    The first loaded day of an asset has no previous price. A previous price of 0 gives
+    a NULL percentage.
+    """
+    w = Window.partitionBy("crypto_key").orderBy("date_key")
+    named = fact.select("crypto_key", "date_key", "current_price").join(
+        broadcast_checked(assets.select("crypto_key", "name")), "crypto_key", "left"
+    )
+    prev_price = F.lag("current_price").over(w)
+    prev_key = F.lag("date_key").over(w)
+    with_prev = named.select("*", prev_key.alias("previous_date_key"), prev_price.alias("previous_price"))
+    change = F.col("current_price") - F.col("previous_price")
+    return with_prev.select(
+        "crypto_key",
+        "name",
+        "date_key",
+        "previous_date_key",
+        "current_price",
+        "previous_price",
+        change.alias("price_change"),
+        F.when(F.col("previous_price") != 0, change / F.col("previous_price") * 100).alias("price_change_pct"),
+    )
+

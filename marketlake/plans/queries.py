@@ -463,6 +463,12 @@ def ten_best_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dash.ten_best_ranks(t["fact"], t["assets"])
 
 
+def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day price change of every asset key over the loaded days."""
+    t = _warehouse_tables(spark, tables_dir)
+    return dash.daily_returns(t["fact"], t["assets"])
+
+
 def market_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _warehouse_tables(spark, tables_dir)
     return dash.market_dashboard(t["fact"], t["assets"], t["calendar"], t["categories"], t["platforms"])
