@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import iso_utc_timestamp, json_number, normalize_symbol
-from .common import broadcast_days
 
 # Silver batch rules in the order they are checked; the first failure rejects the batch.
 SILVER_RULES = ["empty", "duplicate_coin_id", "price_not_positive", "market_cap_negative", "rank_missing"]
@@ -198,12 +197,14 @@ def accepted_dates(report: DataFrame) -> DataFrame:
     return report.where("accepted").select("run_date")
 
 
-def silver_rows(raw: DataFrame, report: DataFrame) -> DataFrame:
-    """The Silver table: kept records of accepted batches, typed and normalized."""
-    kept = kept_records(raw)
-    ok_days = broadcast_days(accepted_dates(report))
-    rows = kept.join(ok_days, "run_date", "left_semi")
-    return rows.select(
+def silver_rows(raw: DataFrame, accepted: list) -> DataFrame:
+    """The Silver table: kept records of the accepted run dates, typed and normalized.
+
+    ``accepted`` is the list of accepted run dates (one per day, from the report); as a
+    literal list it reaches the page scan as a pushed filter.
+    """
+    kept = kept_records(raw.where(F.col("run_date").isin(list(accepted))))
+    return kept.select(
         "run_date",
         "pos",
         F.col("id").alias("coin_id"),

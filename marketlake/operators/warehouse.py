@@ -99,8 +99,8 @@ def facts_to_load(incoming: DataFrame, target: DataFrame) -> DataFrame:
     return fresh.join(broadcast_days(earliest), ["date_key", "run_date"], "left_semi")
 
 
-def fact_append(incoming: DataFrame, target: DataFrame, assets: DataFrame | None = None) -> DataFrame:
-    """The fact rows a load appends, in table column order, imputed.
+def facts_to_append(incoming: DataFrame, target: DataFrame, assets: DataFrame | None = None) -> DataFrame:
+    """The fact rows a load appends, with their source run_date, imputed.
 
     ``incoming`` carries run_date and coin_id next to the fact columns. With ``assets``
     (the merged warehouse asset dimension) facts are re-keyed through coin_id and their
@@ -112,7 +112,12 @@ def fact_append(incoming: DataFrame, target: DataFrame, assets: DataFrame | None
         rows = rows.join(keys, "coin_id").withColumn("crypto_key", F.col("_wkey")).withColumn(
             "fact_id", fact_id("_wkey", "date_key")
         )
-    return fact_impute(rows.select(*schemas.FACT_COLUMNS))
+    return fact_impute(rows.select("run_date", *schemas.FACT_COLUMNS))
+
+
+def fact_append(incoming: DataFrame, target: DataFrame, assets: DataFrame | None = None) -> DataFrame:
+    """The fact rows a load appends, in table column order (see :func:`facts_to_append`)."""
+    return facts_to_append(incoming, target, assets).select(*schemas.FACT_COLUMNS)
 
 
 def load_validate(facts: DataFrame, run_dates: DataFrame) -> DataFrame:

@@ -42,19 +42,8 @@ def accepted_list(report: DataFrame) -> tuple[list[dt.date], dict[dt.date, str],
 
 
 def silver_frame(raw: DataFrame, accepted: list[dt.date]) -> DataFrame:
-    """Silver rows of the accepted run dates; the date list reaches the scans as a filter."""
-    kept = silver_ops.kept_records(raw.where(F.col("run_date").isin(accepted)))
-    from ..functions import iso_utc_timestamp, normalize_symbol
-
-    return kept.select(
-        "run_date",
-        "pos",
-        F.col("id").alias("coin_id"),
-        normalize_symbol("symbol").alias("symbol"),
-        "name",
-        *[F.col(f"_{dst}").alias(dst) for _, dst in schemas.RAW_MEASURES],
-        iso_utc_timestamp("last_updated").alias("collected_at"),
-    )
+    """Silver rows of the accepted run dates (see ``operators.silver.silver_rows``)."""
+    return silver_ops.silver_rows(raw, accepted)
 
 
 def run_silver(
@@ -245,15 +234,8 @@ def load_frames(
     facts_before = warehouse.read("fact_crypto_prices")
     incoming = incoming_facts(fact_src, dim_crypto_src)
     skipped = wh_ops.skip_loaded_dates(incoming, facts_before).checkpoint()
-    rows = wh_ops.facts_to_load(incoming, facts_before)
-    if stable_keys:
-        keys = warehouse.read("dim_crypto").select("coin_id", F.col("crypto_key").alias("_wkey"))
-        from ..functions import fact_id
-
-        rows = rows.join(keys, "coin_id").withColumn("crypto_key", F.col("_wkey")).withColumn(
-            "fact_id", fact_id("_wkey", "date_key")
-        )
-    appended = gold_ops.fact_impute(rows.select("run_date", *schemas.FACT_COLUMNS)).checkpoint()
+    assets = warehouse.read("dim_crypto") if stable_keys else None
+    appended = wh_ops.facts_to_append(incoming, facts_before, assets).checkpoint()
     warehouse.insert("fact_crypto_prices", appended.select(*schemas.FACT_COLUMNS))
     run_dates = dim_crypto_src.select("run_date").union(fact_src.select("run_date")).distinct()
     post = wh_ops.load_validate(warehouse.read("fact_crypto_prices"), run_dates)
