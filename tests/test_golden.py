@@ -125,3 +125,28 @@ def test_bronze_rewrite_replaces_only_the_dates_written(spark, scratch):
     assert sorted(os.listdir(f"{root}/run_date=2025-01-16")) == day2
     after = bronze_src.read_bronze(spark, root).collect()
     assert sorted(map(repr, after)) == sorted(map(repr, before))
+
+
+def test_key_drift_flags_assets_whose_positional_keys_move(spark):
+    from marketlake.operators import gold as gold_ops
+    from marketlake.operators import silver as silver_ops
+    from marketlake.operators import warehouse as wh_ops
+
+    pages, records = feed_frames(spark, GOLDEN)
+    counted = feed_src.counted_pages(pages)
+    raw = feed_src.unnest_records(counted, records)
+    report = silver_ops.batch_report(counted, raw)
+    accepted = [r.run_date for r in report.where("accepted").collect()]
+    silver = silver_ops.silver_rows(raw, accepted)
+    mapping = spark.createDataFrame(MAPPING, "coin_id string, category_key bigint, platform_key bigint")
+    dim = gold_ops.dim_crypto(silver, mapping)
+    empty = spark.createDataFrame([], "crypto_key bigint, coin_id string, name string, symbol string, category_key bigint, platform_key bigint")
+    merged = wh_ops.merge_dim_crypto(dim, empty)
+    got = {r.coin_id: (r.days, r.batch_keys, r.first_batch_key, r.warehouse_key, r.drifted) for r in wh_ops.key_drift(dim, merged).collect()}
+    assert got == {
+        "bitcoin": (2, 1, 1, 1, False),
+        "ethereum": (2, 2, 2, 2, True),
+        "tether": (2, 2, 3, 3, True),
+        "stalecoin": (2, 2, 4, 4, True),
+        "dogecoin": (1, 1, 4, 5, True),
+    }

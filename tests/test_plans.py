@@ -73,3 +73,11 @@ def test_record_scan_reads_only_needed_columns(spark):
 def test_top_k_reports_plan_as_take_ordered(spark):
     for name in ("silver_preview", "ten_best_ranks"):
         assert "TakeOrderedAndProject" in plan_text(getattr(queries, name)(spark, data_dir("sf0.001")))
+
+
+def test_sheets_reduce_per_asset_key_before_the_name_join(spark):
+    import re
+
+    text = plan_text(queries.price_evolution(spark, data_dir("sf0.001")))
+    assert re.search(r"Keys \[2\]: \[crypto_key#\d+L, date_key#\d+L\]", text), "facts are not reduced per key and day"
+    assert re.search(r"Keys \[2\]: \[name#\d+, full_date#\d+\]", text), "no per-name aggregation"
