@@ -61,3 +61,12 @@ def test_rank_by_value_matches_a_global_sort(spark, rows_per_bucket):
     want = {name: i + 1 for i, (name, _) in enumerate(named)}
     want[None] = len(rows)
     assert got == want
+
+
+def test_exact_quantiles_through_sketch_brackets(spark):
+    rng = np.random.default_rng(7)
+    values = np.concatenate([rng.lognormal(3, 2, 30_000), np.full(10_000, 42.0), [np.inf]])
+    df = spark.createDataFrame([(float(v),) for v in values], "v double").repartition(8)
+    got = exact_quantiles(df, "v", probs=(0.1, 0.25, 0.5, 0.75, 0.9), accuracy=1_000)
+    want = list(np.quantile(values, [0.1, 0.25, 0.5, 0.75, 0.9]))
+    assert got == pytest.approx(want, rel=1e-12)
