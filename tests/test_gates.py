@@ -81,3 +81,18 @@ def test_latest_landing_of_a_slot_counts(spark):
     )
     counted = feed_src.counted_pages(pages.unionByName(late))
     assert [r.page_id for r in counted.collect()] == [101]
+
+
+def test_fault_in_a_superseded_landing_does_not_count(spark):
+    # The first landing of the day carries a zero price; a later landing of the same slot is clean.
+    faulty = [_with(DAY[0], price="0")] + DAY[1:]
+    pages, records = feed_frames(spark, faulty)
+    clean_pages, clean_records = feed_frames(spark, DAY)
+    later = clean_pages.withColumn("page_id", clean_pages.page_id + 50).withColumn(
+        "collected_at", F.concat(clean_pages.collected_at.substr(1, 10), F.lit("T15:00:00.000000+00:00"))
+    )
+    later_records = clean_records.withColumn("page_id", clean_records.page_id + 50)
+    counted = feed_src.counted_pages(pages.unionByName(later))
+    report = silver_ops.batch_report(counted, feed_src.unnest_records(counted, records.unionByName(later_records)))
+    r = report.first()
+    assert r.accepted and r.failed_rule is None and r.rows_kept == len(DAY)
