@@ -41,7 +41,7 @@ def lexicon(docs: DataFrame, least: float = 0.005, most: float = 0.2) -> list[in
     return sorted(row["term"] for row in counts.where(F.col("count").between(max(least * n, 2), most * n)).select("term").collect())
 
 
-def fingerprint(text: Column, chosen: list[int], parts: int = 32, spread: int = 4) -> Column:
+def fingerprint(text: Column, chosen: list[int], parts: int = 64, spread: int = 2) -> Column:
     """One number for each random part of the lexicon: the hash of the text's terms in it.
 
     A part holds one in `parts` * `spread` of the lexicon's terms, few enough that an edit
