@@ -15,6 +15,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +63,11 @@ def _signatures(docs: DataFrame, size: int, trees: int, depth: int) -> DataFrame
 
 
 def _word_sets(rows: DataFrame, size: int) -> DataFrame:
-    """Replace `text` by the sorted distinct hashes of its word runs, where it has the row's `key`."""
+    """Replace `text` by the sorted distinct hashes of its word runs `runs` and its own key `found`.
+
+    Rows are not filtered by the key here: the planner would move that filter, and with it the
+    hashing of every document, below the join that picks the few documents to compare.
+    """
 
     def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -76,7 +81,7 @@ def _word_sets(rows: DataFrame, size: int) -> DataFrame:
 
     sets.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     made = rows.withColumn("made", F.arrow_udf(sets, "key bigint, runs binary")(F.lower("text"))).drop("text")
-    return made.where("made.key = key").withColumn("runs", F.col("made.runs")).drop("made")
+    return made.select("*", F.col("made.key").alias("found"), "made.runs").drop("made")
 
 
 def _common(sets: list[np.ndarray]) -> np.ndarray:
@@ -102,7 +107,8 @@ def _comparer(threshold: float, trees: int, length: int):
     """Links, recall estimate and a spanning set of edges among the documents of one place."""
 
     def compare(rows: pa.Table, left: int, right: int) -> pa.RecordBatch:
-        ids, first = np.unique(rows.column("key").to_numpy(), return_index=True)  # ids may repeat in the input
+        rows = rows.filter(pc.equal(rows.column("key"), rows.column("found")))  # another text may have the same id
+        ids, first = np.unique(rows.column("key").to_numpy(), return_index=True)
         rows = rows.take(first)
         copies, block = rows.column("copies").to_numpy(), rows.column("_block").to_numpy()
         sets = [np.frombuffer(own, np.uint64) for own in rows.column("runs").to_pylist()]
