@@ -32,9 +32,9 @@ def rates(docs: DataFrame, weights: dict[str, float] | None = None, evenness: fl
         given = docs.sparkSession.createDataFrame([(k or "", float(v)) for k, v in weights.items()], "source string, weight double")
         wanted = sizes.join(given, "source", "left").fillna(0.0, ["weight"])
     wanted = written(wanted, "source-sizes")
-    total = wanted.agg(F.sum("chars").alias("all_chars"), F.sum("weight").alias("all_weight"))
-    share = F.col("weight") / F.greatest(F.col("all_weight"), F.lit(1e-300))
-    return wanted.join(F.broadcast(total)).select("source", "chars", share.alias("share"), (share * F.col("all_chars") / F.col("chars")).alias("rate"))
+    chars, weight = wanted.agg(F.coalesce(F.sum("chars"), F.lit(0)), F.coalesce(F.sum("weight"), F.lit(0.0))).first()
+    share = F.col("weight") / F.lit(max(weight, 1e-300))
+    return wanted.select("source", "chars", share.alias("share"), (share * F.lit(chars) / F.col("chars")).alias("rate"))
 
 
 def mix(docs: DataFrame, weights: dict[str, float] | None = None, evenness: float = 0.5, seed: int = 11) -> DataFrame:
