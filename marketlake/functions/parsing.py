@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # JSON number notation (sign, digits with optional fraction or a bare fraction, optional
-# exponent) or a signed or unsigned Infinity. Anything else is not a number: NaN, n/a,
+# exponent), Infinity or -Infinity. Anything else is not a number: NaN, n/a,
 # "-", empty text, thousands separators and surrounding or inner blanks included.
-NUMBER_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?Infinity"
+NUMBER_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|-?Infinity"
 
 # ISO-8601 date-time with seconds, optional fraction and a mandatory zone: Z or +hh:mm / -hh:mm.
 TIMESTAMP_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?(?:Z|[+-][0-9]{2}:[0-9]{2})"

@@ -1,4 +1,4 @@
-"""Helpers shared by the operators: size-checked broadcast, scalable numbering, exact sums."""
+"""Helpers shared by the operators: broadcasts of bounded tables and scalable numbering."""
 
 from __future__ import annotations
 
@@ -7,24 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast on our say-so; above it the
-# join is left to the planner (sort-merge, or AQE's runtime broadcast from real sizes).
-BROADCAST_ROW_LIMIT = 200_000
-
 # Rows per numbering bucket: the most rows any single window task has to sort.
 NUMBERING_BUCKET = 1 << 20
 
 
-def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame is returned
-    as is and the planner picks a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def broadcast_days(df: DataFrame) -> DataFrame:
     """Broadcast a table keyed by dates: its size is bounded by the calendar, not by the data.
 
@@ -94,48 +80,24 @@ def dense_number(
     return out.drop("_slice", "_pair")
 
 
-def rank_by_value(
-    df: DataFrame,
-    value: str,
-    name_col: str = "name",
-    alias: str = "position",
-    rows_per_bucket: int = NUMBERING_BUCKET,
-    accuracy: int = 10_000,
-) -> DataFrame:
-    """1-based position by ``value`` descending, ties by name in binary order, NULL name last.
+def in_order(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Number all rows 1..n by ``order``, which should tell rows apart, without one global window.
 
-    Rows are bucketed by approximate quantiles of the value, so equal values share a bucket
-    and buckets follow the sort order; each bucket is then numbered on its own (see
-    :func:`number_in_buckets`). The input is checkpointed first because it is read three
-    times: to count, to find quantiles, and to number.
+    Spark sorts the rows into ranges; a row's number is its place in its range plus the
+    sizes of the ranges before it, a table with one row per range. The sorted rows are
+    checkpointed, so that the ranges stay as they were counted.
     """
-    base = df.checkpoint()
-    n = base.count()
-    k = max(1, -(-n // rows_per_bucket))
-    if k == 1:
-        bucket = F.when(F.col(name_col).isNull(), F.lit(1)).otherwise(F.lit(0))
-    else:
-        probs = [i / k for i in range(1, k)]
-        cuts = base.agg(F.percentile_approx(value, probs, accuracy)).first()[0]
-        cuts_col = F.array(*[F.lit(float(c)) for c in cuts])
-        larger = F.size(F.filter(cuts_col, lambda c: c > F.col(value)))
-        # A NULL value sorts after every value of a named row, so it takes the last such bucket.
-        bucket = (
-            F.when(F.col(name_col).isNull(), F.lit(k))
-            .when(F.col(value).isNull(), F.lit(k - 1))
-            .otherwise(larger)
-        )
+    placed = df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_place", 33)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    joined = placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    number = F.col("_offset") + F.col("_place").bitwiseAND((1 << 33) - 1) + 1
+    return joined.withColumn(name, number).drop("_part", "_offset", "_place")
+
+
+def rank_by_value(df: DataFrame, value: str, name_col: str = "name", alias: str = "position") -> DataFrame:
+    """1-based position by ``value`` descending, ties by name in binary order, NULL name last."""
     order = [F.col(name_col).isNull().asc(), F.col(value).desc(), F.col(name_col).asc()]
-    out = number_in_buckets(base, bucket, order, name="_pos")
-    return out.withColumn(alias, F.col("_pos").cast("int")).drop("_pos")
-
-
-def exact_sum(c: Column | str) -> Column:
-    """Sum of doubles through decimal(38,8), returned as a double.
-
-    Floating-point addition depends on the order rows arrive in, so a plain sum can change
-    with partitioning or a retried task. Summing fixed-point decimals is exact and gives the
-    same answer on every run.
-    """
-    c = F.col(c) if isinstance(c, str) else c
-    return F.sum(c.cast("decimal(38,8)")).cast("double")
+    return in_order(df, order, alias).withColumn(alias, F.col(alias).cast("int"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas, seeds
-from .common import broadcast_checked, broadcast_days, exact_sum, rank_by_value
+from .common import broadcast_days, rank_by_value
 
 PANELS = [
     "kpi_current_price",
@@ -35,9 +35,9 @@ def star_view(
 
     Category and platform come through the fact's own keys. Categories and platforms are
     fixed lists and the calendar is bounded by days, so those sides are broadcast; the
-    asset side grows with the number of assets and is broadcast only after a size check.
+    asset side grows with the number of assets, so the planner chooses its join.
     """
-    a = broadcast_checked(assets.select("crypto_key", "coin_id", "name", "symbol"))
+    a = assets.select("crypto_key", "coin_id", "name", "symbol")
     c = broadcast_days(calendar.select(*schemas.columns(schemas.DIM_DATE)))
     cat = F.broadcast(categories.select("category_key", "category_name", "category_desc"))
     plat = F.broadcast(platforms.select("platform_key", "platform_name", "blockchain"))
@@ -69,7 +69,7 @@ def filter_by_name(star: DataFrame, names: Sequence[str] | None = None) -> DataF
 
 def _named(df: DataFrame, assets: DataFrame) -> DataFrame:
     """Attach the asset name by crypto_key; facts without an asset row get a NULL name."""
-    return df.join(broadcast_checked(assets.select("crypto_key", "name")), "crypto_key", "left")
+    return df.join(assets.select("crypto_key", "name"), "crypto_key", "left")
 
 
 def _select_names(df: DataFrame, names: Sequence[str] | None) -> DataFrame:
@@ -77,15 +77,15 @@ def _select_names(df: DataFrame, names: Sequence[str] | None) -> DataFrame:
 
 
 def name_day_totals(fact: DataFrame, assets: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Exact decimal sums of price, market cap and daily range per (name, date, category, platform).
+    """Sums of price, market cap and daily range per (name, date, category, platform).
 
     Reduced per (crypto_key, date_key, category_key, platform_key) first, then named and
     dated, then reduced again. Every sheet is a further reduction of this table.
     """
     per_key = fact.groupBy("crypto_key", "date_key", "category_key", "platform_key").agg(
-        F.sum(F.col("current_price").cast("decimal(38,8)")).alias("price"),
-        F.sum(F.col("market_cap").cast("decimal(38,8)")).alias("cap"),
-        F.sum((F.col("high_24h") - F.col("low_24h")).cast("decimal(38,8)")).alias("range"),
+        F.sum(F.col("current_price")).alias("price"),
+        F.sum(F.col("market_cap")).alias("cap"),
+        F.sum((F.col("high_24h") - F.col("low_24h"))).alias("range"),
     )
     dated = _named(per_key, assets).join(
         broadcast_days(calendar.select("date_key", "full_date")), "date_key", "left"
@@ -95,19 +95,15 @@ def name_day_totals(fact: DataFrame, assets: DataFrame, calendar: DataFrame) ->
     )
 
 
-def _as_double(c: str) -> Column:
-    return F.col(c).cast("double")
-
-
 def kpi_total(fact: DataFrame, measure: str) -> DataFrame:
     """Grand total of a measure over every fact and day; NULL when there are none."""
-    return fact.agg(exact_sum(measure).alias("value"))
+    return fact.agg(F.sum(measure).alias("value"))
 
 
 def ranked_by_name(fact: DataFrame, assets: DataFrame, value: Column, alias: str, limit: int | None = None) -> DataFrame:
     """Sum a per-fact value by asset name, rank descending (ties by name, NULL name last)."""
-    per_key = fact.groupBy("crypto_key").agg(F.sum(value.cast("decimal(38,8)")).alias("_v"))
-    per_name = _named(per_key, assets).groupBy("name").agg(F.sum("_v").cast("double").alias(alias))
+    per_key = fact.groupBy("crypto_key").agg(F.sum(value).alias("_v"))
+    per_name = _named(per_key, assets).groupBy("name").agg(F.sum("_v").alias(alias))
     ranked = rank_by_value(per_name, alias).select("name", alias, "position")
     if limit is not None:
         ranked = ranked.where(F.col("position") <= limit)
@@ -132,11 +128,11 @@ def price_evolution(
 ) -> DataFrame:
     """Current price summed per asset name and calendar date; gaps are not filled."""
     per_key = fact.groupBy("crypto_key", "date_key").agg(
-        F.sum(F.col("current_price").cast("decimal(38,8)")).alias("_p")
+        F.sum(F.col("current_price")).alias("_p")
     )
     named = _select_names(_named(per_key, assets), names)
     dated = named.join(broadcast_days(calendar.select("date_key", "full_date")), "date_key", "left")
-    return dated.groupBy("name", "full_date").agg(F.sum("_p").cast("double").alias("total_current_price"))
+    return dated.groupBy("name", "full_date").agg(F.sum("_p").alias("total_current_price"))
 
 
 def manual_sort_order(categories: DataFrame, name_col: str = "category_name") -> Column:
@@ -299,7 +295,7 @@ def market_dashboard(
     names: Sequence[str] | None = None,
 ) -> DataFrame:
     """All eight sheets under one optional name selection."""
-    totals = name_day_totals(fact, assets, calendar)
+    totals = name_day_totals(fact, assets, calendar).checkpoint()  # eight panels read it
     return dashboard_panels(totals, categories, platforms, names)
 
 
@@ -310,7 +306,7 @@ def asset_detail(
     if names is None:
         raise ValueError("asset_detail needs a list of asset names")
     a = assets.select("crypto_key", "name").where(F.col("name").isin(list(names)))
-    chosen_fact = fact.join(broadcast_checked(a.select("crypto_key")), "crypto_key", "left_semi")
+    chosen_fact = fact.join(a.select("crypto_key"), "crypto_key", "left_semi")
     totals = name_day_totals(chosen_fact, a, calendar)
     return dashboard_panels(
         totals, None, None, names, panels=["kpi_current_price", "kpi_market_cap", "volatility", "price_evolution"]
@@ -327,7 +323,7 @@ def daily_returns(fact: DataFrame, assets: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("crypto_key").orderBy("date_key")
     named = fact.select("crypto_key", "date_key", "current_price").join(
-        broadcast_checked(assets.select("crypto_key", "name")), "crypto_key", "left"
+        assets.select("crypto_key", "name"), "crypto_key", "left"
     )
     prev_price = F.lag("current_price").over(w)
     prev_key = F.lag("date_key").over(w)

@@ -11,18 +11,16 @@ from pyspark.sql import functions as F
 
 from .. import schemas, seeds
 from ..functions import calendar_columns, date_key, fact_id, finite_or, is_finite
-from .common import broadcast_checked, broadcast_days, dense_number
+from .common import broadcast_days, dense_number
 
 
 def seed_lookup(ids: DataFrame, mapping: DataFrame) -> DataFrame:
     """Category and platform for each asset id; Other (8) and Native (9) when unmapped.
 
-    Exact, case-sensitive match. The mapping grows with the number of assets, so it is
-    broadcast only after a size check.
+    Exact, case-sensitive match. The mapping grows with the number of assets, so
+    the planner chooses the join.
     """
-    m = broadcast_checked(
-        mapping.select("coin_id", "category_key", "platform_key").withColumn("_mapped", F.lit(True))
-    )
+    m = mapping.select("coin_id", "category_key", "platform_key").withColumn("_mapped", F.lit(True))
     joined = ids.join(m, "coin_id", "left")
     return joined.select(
         *[c for c in ids.columns],

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .common import in_order
 
 SILVER_PROFILE_COLUMNS = [
     "coin_id",
@@ -51,16 +52,6 @@ def null_profile(silver: DataFrame, cols: Sequence[str] = SILVER_PROFILE_COLUMNS
     )
 
 
-def _moments(values: DataFrame, col: str) -> DataFrame:
-    return values.agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg(col).alias("mean"),
-        F.stddev_samp(col).alias("std"),
-        F.min(col).alias("min"),
-        F.max(col).alias("max"),
-    )
-
-
 def _interpolate(found: dict[int, float], n: int, probs: Sequence[float]) -> list[float]:
     out = []
     for p in probs:
@@ -72,112 +63,39 @@ def _interpolate(found: dict[int, float], n: int, probs: Sequence[float]) -> lis
     return out
 
 
-def _resolve(v: DataFrame, n: int, ranks: list[int], brackets: dict[int, tuple]) -> dict[int, float]:
-    """One pass: per bracket, rows below it (one count) and rows inside it as (value, copies).
-
-    Each row is tagged once per bracket it falls below or into; the aggregation collapses
-    the "below" tags to one count per bracket and inside values to distinct pairs.
-    """
-    tags = []
-    for i, r in enumerate(ranks):
-        lo, hi = brackets[r]
-        below = F.col("v") < F.lit(lo) if lo is not None else F.lit(False)
-        inside = F.lit(True)
-        if lo is not None:
-            inside = inside & (F.col("v") >= F.lit(lo))
-        if hi is not None:
-            inside = inside & (F.col("v") <= F.lit(hi))
-        tags.append(
-            F.when(below, F.struct(F.lit(i).alias("b"), F.lit(None).cast("double").alias("x")))
-            .when(inside, F.struct(F.lit(i).alias("b"), F.col("v").alias("x")))
-        )
-    tagged = v.select(F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull())).alias("t"))
-    counts = tagged.groupBy(F.col("t.b").alias("b"), F.col("t.x").alias("x")).agg(F.count(F.lit(1)).alias("c"))
-    per_bracket: dict[int, list] = {}
-    below_n: dict[int, int] = {}
-    for row in counts.collect():
-        if row["x"] is None:
-            below_n[row["b"]] = row["c"]
-        else:
-            per_bracket.setdefault(row["b"], []).append((row["x"], row["c"]))
-    found = {}
-    for i, r in enumerate(ranks):
-        seen = below_n.get(i, 0)
-        for value, copies in sorted(per_bracket.get(i, [])):
-            if seen + copies > r:
-                found[r] = value
-                break
-            seen += copies
-    return found
-
-
-def quantile_summary(
-    values: DataFrame, col: str, probs: Sequence[float] = QUARTILES, accuracy: int = 10_000
-) -> tuple[dict, list[float | None]]:
+def quantile_summary(values: DataFrame, col: str, probs: Sequence[float] = QUARTILES) -> tuple[dict, list[float | None]]:
     """Count, mean, sample deviation, min, max and exact interpolated quantiles at ``p * (n - 1)``.
 
-    Two passes, and no sort of the whole column in one task. The first pass computes the
-    moments and a quantile sketch whose rank error is at most n / accuracy; around each
-    wanted rank the sketch gives a value bracket. The second pass counts the rows below
-    each bracket and reduces the rows inside to (value, copies) pairs, so heavy ties
-    collapse and only those pairs reach the driver. Below ``accuracy`` rows the brackets
-    are the whole range (at most ``accuracy`` distinct values); above it the sketch's error
-    bound keeps each wanted rank inside its bracket, and a miss widens the bracket fourfold.
+    The values are sorted in ranges and numbered; only the two rows around each quantile
+    reach the driver, however many rows there are. A random second key splits runs of one
+    value over several ranges.
     """
     v = values.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
-    slack = 3.0 / accuracy
-    fracs = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-slack, slack)})
-    first = v.agg(
+    stats = v.agg(
         F.count(F.lit(1)).alias("count"),
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
-        F.percentile_approx("v", fracs, accuracy).alias("q"),
-    ).first()
-    stats = {k: first[k] for k in ("count", "mean", "std", "min", "max")}
+    ).first().asDict()
     n = stats["count"]
     if n == 0:
         return stats, [None for _ in probs]
-    sketch = dict(zip(fracs, first["q"]))
     ranks = sorted({r for p in probs for r in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))})
-
-    def bracket(r: int, width: float) -> tuple:
-        if n < accuracy or width >= 1.0:
-            return (None, None)
-        p = r / n
-        lo = max((f for f in fracs if f <= p - width + 1e-12), default=None)
-        hi = min((f for f in fracs if f >= p + width - 1e-12), default=None)
-        return (sketch[lo] if lo is not None else None, sketch[hi] if hi is not None else None)
-
-    found: dict[int, float] = {}
-    width = slack
-    while len(found) < len(ranks):
-        todo = [r for r in ranks if r not in found]
-        brackets = {r: bracket(r, width) for r in todo}
-        found.update(_resolve(v, n, todo, brackets))
-        width = 1.0 if width * 4 >= 1.0 or any(b == (None, None) for b in brackets.values()) else width * 4
-        if width < 1.0:
-            fracs_needed = sorted({min(1.0, max(0.0, r / n + d)) for r in todo for d in (-width, width)})
-            sketch.update(
-                dict(zip(fracs_needed, v.agg(F.percentile_approx("v", fracs_needed, accuracy)).first()[0]))
-            )
-            fracs = sorted(set(fracs) | set(fracs_needed))
+    placed = in_order(v.withColumn("_tie", F.rand(7)), [F.col("v"), F.col("_tie")], "n")
+    found = {row["n"] - 1: row["v"] for row in placed.where(F.col("n").isin([r + 1 for r in ranks])).select("n", "v").collect()}
     return stats, _interpolate(found, n, probs)
 
 
-def exact_quantiles(
-    values: DataFrame, col: str, probs: Sequence[float] = QUARTILES, accuracy: int = 10_000
-) -> list[float | None]:
+def exact_quantiles(values: DataFrame, col: str, probs: Sequence[float] = QUARTILES) -> list[float | None]:
     """Exact linearly interpolated quantiles at ``p * (n - 1)`` (see :func:`quantile_summary`)."""
-    return quantile_summary(values, col, probs, accuracy)[1]
+    return quantile_summary(values, col, probs)[1]
 
 
 def price_describe(silver: DataFrame, col: str = "current_price") -> DataFrame:
     """Count, mean, sample deviation, min, exact interpolated quartiles and max.
 
-    The statistics come from two passes over the prices; the result is one row built from
-    those collected values.
+    The result is one row built from the collected statistics.
     """
     stats, (q25, q50, q75) = quantile_summary(silver, col)
     spark = silver.sparkSession
@@ -268,8 +186,3 @@ def bronze_date_coverage(pages: DataFrame, raw: DataFrame, start: dt.date | str,
         F.coalesce("records", F.lit(0)).cast("long").alias("records"),
         (F.coalesce("pages", F.lit(0)) > 0).alias("present"),
     )
-
-
-def missing_dates(coverage: DataFrame) -> list[dt.date]:
-    """The requested dates with nothing landed (a small, day-bounded list)."""
-    return [r["run_date"] for r in coverage.where(~F.col("present")).select("run_date").orderBy("run_date").collect()]

@@ -192,11 +192,6 @@ def batch_rejections(report: DataFrame) -> DataFrame:
     return report.select("run_date", "accepted", "failed_rule", "rows_kept")
 
 
-def accepted_dates(report: DataFrame) -> DataFrame:
-    """Run dates whose batch passes every gate; bounded by the number of days."""
-    return report.where("accepted").select("run_date")
-
-
 def silver_rows(raw: DataFrame, accepted: list) -> DataFrame:
     """The Silver table: kept records of the accepted run dates, typed and normalized.
 

@@ -8,6 +8,8 @@ functions compute what to write; ``marketlake.plans.warehouse`` does the writing
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,19 +84,27 @@ def loaded_dates(incoming: DataFrame, target: DataFrame) -> DataFrame:
     return incoming.select("date_key").distinct().join(held, "date_key", "left_semi")
 
 
-def skip_loaded_dates(incoming: DataFrame, target: DataFrame) -> DataFrame:
-    """Per already-loaded date_key: incoming facts dropped and the run dates they came from."""
-    held = broadcast_days(target.select("date_key").distinct())
-    skipped = incoming.join(held, "date_key", "left_semi")
+def _held(target: DataFrame, match: Sequence[str]) -> DataFrame:
+    """The target's distinct values of the match columns; dates alone are few."""
+    held = target.select(*match).distinct()
+    return broadcast_days(held) if list(match) == ["date_key"] else held
+
+
+def skip_loaded_dates(incoming: DataFrame, target: DataFrame, match: Sequence[str] = ("date_key",)) -> DataFrame:
+    """Per date_key: incoming facts that the target already holds, and the run dates they came from.
+
+    A fact is held when the target has its values of ``match``: by default its date, or for
+    example ``("crypto_key", "date_key")``.
+    """
+    skipped = incoming.join(_held(target, match), list(match), "left_semi")
     return skipped.groupBy("date_key").agg(
         F.count(F.lit(1)).alias("skipped_rows"), F.count_distinct("run_date").alias("run_dates")
     )
 
 
-def facts_to_load(incoming: DataFrame, target: DataFrame) -> DataFrame:
-    """Incoming facts that survive the date-only skip and the earliest-run_date rule."""
-    held = broadcast_days(target.select("date_key").distinct())
-    fresh = incoming.join(held, "date_key", "left_anti")
+def facts_to_load(incoming: DataFrame, target: DataFrame, match: Sequence[str] = ("date_key",)) -> DataFrame:
+    """Incoming facts that survive the skip (see :func:`skip_loaded_dates`) and the earliest-run_date rule."""
+    fresh = incoming.join(_held(target, match), list(match), "left_anti")
     earliest = fresh.groupBy("date_key").agg(F.min("run_date").alias("run_date"))
     return fresh.join(broadcast_days(earliest), ["date_key", "run_date"], "left_semi")
 

@@ -109,15 +109,19 @@ def run_silver_from_bronze(
 ) -> SilverRun:
     """Silver from stored Bronze envelopes instead of the landing-zone tables.
 
+    A day of a requested range [start, end] without any page raises an error before any write.
     Bronze holds one envelope per page slot already, so its pages are the counted pages;
     unnesting the envelopes gives the same records as the landing zone would.
     """
+    from ..operators.profile import bronze_date_coverage
     from ..sources import bronze as bronze_src
     from ..sources import feed as feed_src
 
     bronze = feed_src.in_range(bronze_src.read_bronze(spark, bronze_root), start, end)
     pages = bronze_src.bronze_pages(bronze)
     raw = bronze_src.unnest_bronze(bronze)
+    if start and end:
+        require_landed(bronze_date_coverage(pages, raw, start, end))
     return run_silver(spark, pages, raw, silver_root, quarantine_root)
 
 
@@ -204,10 +208,17 @@ def incoming_facts(fact: DataFrame, dim_crypto: DataFrame) -> DataFrame:
 
 
 def load_frames(
-    warehouse: Warehouse, dim_crypto_src: DataFrame, dim_date_src: DataFrame, fact_src: DataFrame, stable_keys: bool
+    warehouse: Warehouse,
+    dim_crypto_src: DataFrame,
+    dim_date_src: DataFrame,
+    fact_src: DataFrame,
+    stable_keys: bool,
+    replace: bool = False,
 ) -> LoadRun:
     """Merge dimensions, then append facts; every appended set is materialized first.
 
+    With ``replace``, the incoming facts take the place of whatever their dates hold.
+
     The rows to insert are computed against the tables as they are before the insert and
     checkpointed, so the insert cannot change what it inserts.
     """
@@ -232,11 +243,13 @@ def load_frames(
     warehouse.insert("dim_date", fresh_dates)
 
     facts_before = warehouse.read("fact_crypto_prices")
+    if replace:
+        facts_before = facts_before.where(F.lit(False))
     incoming = incoming_facts(fact_src, dim_crypto_src)
     skipped = wh_ops.skip_loaded_dates(incoming, facts_before).checkpoint()
     assets = warehouse.read("dim_crypto") if stable_keys else None
     appended = wh_ops.facts_to_append(incoming, facts_before, assets).checkpoint()
-    warehouse.insert("fact_crypto_prices", appended.select(*schemas.FACT_COLUMNS))
+    warehouse.insert("fact_crypto_prices", appended.select(*schemas.FACT_COLUMNS), replace)
     run_dates = dim_crypto_src.select("run_date").union(fact_src.select("run_date")).distinct()
     post = wh_ops.load_validate(warehouse.read("fact_crypto_prices"), run_dates)
     return LoadRun(skipped, appended, post)
@@ -250,7 +263,10 @@ def run_load(
     stable_keys: bool = True,
     initial: dict[str, DataFrame] | None = None,
 ) -> LoadRun:
-    """Load the given Gold batches into the warehouse, creating its tables if absent."""
+    """Load the given Gold batches into the warehouse, creating its tables if absent.
+
+    Fails, after the write, when a loaded run date has no fact of its own day.
+    """
     warehouse.create(initial)
     if not dates:
         return LoadRun(
@@ -263,7 +279,27 @@ def run_load(
     fact_src = lake.read_gold(spark, gold_root, "fact_crypto_prices", dates)
     dim_crypto_src = lake.read_gold(spark, gold_root, "dim_crypto", dates, require=False)
     dim_date_src = lake.read_gold(spark, gold_root, "dim_date", dates, require=False)
-    return load_frames(warehouse, dim_crypto_src, dim_date_src, fact_src, stable_keys)
+    run = load_frames(warehouse, dim_crypto_src, dim_date_src, fact_src, stable_keys)
+    empty = [str(r["run_date"]) for r in run.post_load.where(~F.col("ok")).select("run_date").orderBy("run_date").collect()]
+    if empty:
+        raise ValueError(f"the warehouse holds no facts dated on the loaded run dates {', '.join(empty)}")
+    return run
+
+
+def reload_dates(spark: SparkSession, warehouse: Warehouse, gold_root: str, date_keys: set[int]) -> None:
+    """Replace the warehouse facts of the given dates by those that all Gold batches now give them.
+
+    A date that no batch carries any more loses its facts. Other dates stay untouched.
+    """
+    fact = "fact_crypto_prices"
+    keys = sorted(date_keys)
+    facts = lake.read_gold(spark, gold_root, fact).where(F.col("date_key").isin(keys))
+    carried = facts.groupBy("date_key").agg(F.collect_set("run_date").alias("run_dates")).collect()
+    if carried:
+        run_dates = sorted({d for row in carried for d in row["run_dates"]})
+        dims = [lake.read_gold(spark, gold_root, name, run_dates, require=False) for name in ("dim_crypto", "dim_date")]
+        load_frames(warehouse, *dims, facts, stable_keys=True, replace=True)
+    warehouse.clear(fact, set(keys) - {row["date_key"] for row in carried})
 
 
 # ---------------------------------------------------------------- Backfill
@@ -293,7 +329,7 @@ def backfill(
         raise ValueError(f"unknown steps {unknown}")
     silver_root, quarantine_root, gold_root = f"{root}/silver", f"{root}/quarantine", f"{root}/gold"
     present = [r["run_date"] for r in coverage.where("present").select("run_date").collect()]
-    accepted: list[dt.date] = []
+    accepted: list[dt.date] | None = None  # until a step has decided; an empty list means none passed
     rejected: dict[dt.date, str] = {}
     silver_rows: dict[dt.date, int] = {}
     load_run: LoadRun | None = None
@@ -305,37 +341,24 @@ def backfill(
             )
             accepted, rejected, silver_rows = run.accepted, dict(run.rejected), run.rows
         elif step == "gold":
-            if not accepted:
-                accepted = _silver_dates(spark, silver_root, present)
+            if accepted is None:
+                accepted = sorted(lake.stored_dates(spark, silver_root, lake.SILVER_READ_SCHEMA) & set(present))
             g = run_gold(spark, silver_root, gold_root, accepted, mapping) if accepted else None
             if g is not None:
                 for d, key in g.failed.items():
                     rejected[d] = f"orphan_{key}_key"
                 accepted = g.accepted
+            for table, schema in lake.GOLD_READ_SCHEMAS.items():
+                lake.clear_partitions(spark, f"{gold_root}/{table}", schema, set(present) - set(accepted))
         elif step == "load":
-            if not accepted:
-                accepted = _gold_dates(spark, gold_root, present)
+            if accepted is None:
+                fact = "fact_crypto_prices"
+                accepted = sorted(lake.stored_dates(spark, f"{gold_root}/{fact}", lake.GOLD_READ_SCHEMAS[fact]) & set(present))
             warehouse.create(initial)
             if accepted:
                 load_run = run_load(spark, warehouse, gold_root, accepted, stable_keys, initial)
     facts = warehouse.read("fact_crypto_prices") if warehouse.exists("fact_crypto_prices") else None
-    return _backfill_report(spark, coverage, accepted, rejected, silver_rows, facts, "load" in steps, load_run)
-
-
-def _silver_dates(spark: SparkSession, root: str, dates: list[dt.date]) -> list[dt.date]:
-    try:
-        df = lake.read_silver(spark, root, dates, require=False)
-    except Exception:
-        return []
-    return sorted(r["run_date"] for r in df.select("run_date").distinct().collect())
-
-
-def _gold_dates(spark: SparkSession, root: str, dates: list[dt.date]) -> list[dt.date]:
-    try:
-        df = lake.read_gold(spark, root, "fact_crypto_prices", dates, require=False)
-    except Exception:
-        return []
-    return sorted(r["run_date"] for r in df.select("run_date").distinct().collect())
+    return _backfill_report(spark, coverage, accepted or [], rejected, silver_rows, facts, "load" in steps, load_run)
 
 
 def _backfill_report(spark, coverage, accepted, rejected, silver_rows, facts, loaded, load_run):

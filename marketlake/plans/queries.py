@@ -275,23 +275,22 @@ def _new_warehouse(spark: SparkSession, label: str) -> tuple[str, Warehouse]:
     return root, Warehouse(spark, f"marketlake_{uuid.uuid4().hex[:12]}", f"{root}/warehouse")
 
 
-def _load(spark: SparkSession, tables_dir: str, stable_keys: bool) -> Warehouse:
+def _load(spark: SparkSession, tables_dir: str, stable_keys: bool) -> tuple[Warehouse, pipeline.LoadRun]:
     pages, raw = _raw(spark, tables_dir)
     root, wh = _new_warehouse(spark, "load")
     run = pipeline.run_silver(spark, pages, raw, f"{root}/silver", f"{root}/quarantine")
     g = pipeline.run_gold(spark, f"{root}/silver", f"{root}/gold", run.accepted, _mapping(spark, tables_dir))
-    pipeline.run_load(spark, wh, f"{root}/gold", g.accepted, stable_keys, _initial(spark, tables_dir))
-    return wh
+    return wh, pipeline.run_load(spark, wh, f"{root}/gold", g.accepted, stable_keys, _initial(spark, tables_dir))
 
 
 def warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver, Gold and the stable-key warehouse load; return every warehouse fact."""
-    return _load(spark, tables_dir, stable_keys=True).read("fact_crypto_prices")
+    return _load(spark, tables_dir, stable_keys=True)[0].read("fact_crypto_prices")
 
 
 def warehouse_load_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same load keeping per-day positional asset keys on facts."""
-    return _load(spark, tables_dir, stable_keys=False).read("fact_crypto_prices")
+    return _load(spark, tables_dir, stable_keys=False)[0].read("fact_crypto_prices")
 
 
 def warehouse_create(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -356,9 +355,7 @@ def skip_loaded_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the load and return exactly the fact rows it appended."""
-    wh = _load(spark, tables_dir, stable_keys=True)
-    before = feed_src.read_table(spark, tables_dir, "loaded_prices").select("fact_id")
-    return wh.read("fact_crypto_prices").join(before, "fact_id", "left_anti")
+    return _load(spark, tables_dir, stable_keys=True)[1].appended.select(*schemas.FACT_COLUMNS)
 
 
 def load_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -483,7 +480,7 @@ def asset_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _landing(tables_dir: str) -> str:
-    """The landing zone the page stream reads: the page table's file in the table folder."""
+    """The landing zone the page stream reads: the page table, one file or a folder of files."""
     return f"{tables_dir.rstrip('/')}::market_pages.parquet"
 
 

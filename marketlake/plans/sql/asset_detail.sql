@@ -4,7 +4,7 @@ WITH d AS (
   JOIN loaded_assets a ON f.crypto_key = a.crypto_key
   LEFT JOIN loaded_calendar c ON f.date_key = c.date_key
   WHERE a.name IN ('Wrapped Orvex', 'Orvex'))
-SELECT 'kpi_current_price' AS panel, CAST(NULL AS VARCHAR) AS label, CAST(NULL AS DATE) AS full_date, CAST(sum(CAST(current_price AS DECIMAL(38,8))) AS DOUBLE) AS value FROM d
-UNION ALL SELECT 'kpi_market_cap', NULL, NULL, CAST(sum(CAST(market_cap AS DECIMAL(38,8))) AS DOUBLE) FROM d
-UNION ALL SELECT 'volatility', name, NULL, CAST(sum(CAST(rng AS DECIMAL(38,8))) AS DOUBLE) FROM d GROUP BY name
-UNION ALL SELECT 'price_evolution', name, full_date, CAST(sum(CAST(current_price AS DECIMAL(38,8))) AS DOUBLE) FROM d GROUP BY name, full_date
+SELECT 'kpi_current_price' AS panel, CAST(NULL AS VARCHAR) AS label, CAST(NULL AS DATE) AS full_date, sum(current_price) AS value FROM d
+UNION ALL SELECT 'kpi_market_cap', NULL, NULL, sum(market_cap) FROM d
+UNION ALL SELECT 'volatility', name, NULL, sum(rng) FROM d GROUP BY name
+UNION ALL SELECT 'price_evolution', name, full_date, sum(current_price) FROM d GROUP BY name, full_date

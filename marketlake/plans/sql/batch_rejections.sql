@@ -12,14 +12,14 @@ raw AS (
 ),
 parsed AS (
   SELECT raw.*,
-         CASE WHEN regexp_full_match(current_price, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?Infinity') THEN TRY_CAST(current_price AS DOUBLE) END AS p_current_price,
-         CASE WHEN regexp_full_match(market_cap, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?Infinity') THEN TRY_CAST(market_cap AS DOUBLE) END AS p_market_cap,
-         CASE WHEN regexp_full_match(market_cap_rank, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?Infinity') THEN TRY_CAST(market_cap_rank AS DOUBLE) END AS p_market_cap_rank,
-         CASE WHEN regexp_full_match(total_volume, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?Infinity') THEN TRY_CAST(total_volume AS DOUBLE) END AS p_total_volume,
-         CASE WHEN regexp_full_match(high_24h, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?Infinity') THEN TRY_CAST(high_24h AS DOUBLE) END AS p_high_24h,
-         CASE WHEN regexp_full_match(low_24h, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?Infinity') THEN TRY_CAST(low_24h AS DOUBLE) END AS p_low_24h,
-         CASE WHEN regexp_full_match(price_change_24h, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?Infinity') THEN TRY_CAST(price_change_24h AS DOUBLE) END AS p_price_change_24h,
-         CASE WHEN regexp_full_match(price_change_percentage_24h, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?Infinity') THEN TRY_CAST(price_change_percentage_24h AS DOUBLE) END AS p_price_change_pct_24h,
+         CASE WHEN regexp_full_match(current_price, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|-?Infinity') THEN TRY_CAST(current_price AS DOUBLE) END AS p_current_price,
+         CASE WHEN regexp_full_match(market_cap, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|-?Infinity') THEN TRY_CAST(market_cap AS DOUBLE) END AS p_market_cap,
+         CASE WHEN regexp_full_match(market_cap_rank, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|-?Infinity') THEN TRY_CAST(market_cap_rank AS DOUBLE) END AS p_market_cap_rank,
+         CASE WHEN regexp_full_match(total_volume, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|-?Infinity') THEN TRY_CAST(total_volume AS DOUBLE) END AS p_total_volume,
+         CASE WHEN regexp_full_match(high_24h, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|-?Infinity') THEN TRY_CAST(high_24h AS DOUBLE) END AS p_high_24h,
+         CASE WHEN regexp_full_match(low_24h, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|-?Infinity') THEN TRY_CAST(low_24h AS DOUBLE) END AS p_low_24h,
+         CASE WHEN regexp_full_match(price_change_24h, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|-?Infinity') THEN TRY_CAST(price_change_24h AS DOUBLE) END AS p_price_change_24h,
+         CASE WHEN regexp_full_match(price_change_percentage_24h, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|-?Infinity') THEN TRY_CAST(price_change_percentage_24h AS DOUBLE) END AS p_price_change_pct_24h,
          CASE WHEN regexp_full_match(last_updated, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?(?:Z|[+-][0-9]{2}:[0-9]{2})') THEN TRY_CAST(last_updated AS TIMESTAMPTZ) END AS p_ts
   FROM raw
 ),

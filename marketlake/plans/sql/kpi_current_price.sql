@@ -1 +1 @@
-SELECT CAST(sum(CAST(current_price AS DECIMAL(38,8))) AS DOUBLE) AS value FROM loaded_prices
+SELECT sum(current_price) AS value FROM loaded_prices

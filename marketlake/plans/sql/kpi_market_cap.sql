@@ -1 +1 @@
-SELECT CAST(sum(CAST(market_cap AS DECIMAL(38,8))) AS DOUBLE) AS value FROM loaded_prices
+SELECT sum(market_cap) AS value FROM loaded_prices

@@ -42,61 +42,6 @@ DEFAULT_PLATFORM_KEY = 9
 # The dashboard's manual category order, first to last.
 CATEGORY_MANUAL_ORDER = ["Other", "Layer 1", "Stablecoin", "Meme", "Exchange", "DeFi", "Oracle", "Layer 2"]
 
-# Default asset id to (category_key, platform_key) mapping for the provider's well-known ids.
-ASSET_MAPPING = [
-    ("bitcoin", 1, 1),
-    ("ethereum", 1, 2),
-    ("solana", 1, 3),
-    ("cardano", 1, 6),
-    ("avalanche-2", 1, 5),
-    ("polkadot", 1, 7),
-    ("tron", 1, 8),
-    ("near", 1, 9),
-    ("internet-computer", 1, 9),
-    ("aptos", 1, 9),
-    ("sui", 1, 9),
-    ("algorand", 1, 9),
-    ("cosmos", 1, 9),
-    ("stellar", 1, 9),
-    ("monero", 1, 9),
-    ("matic-network", 2, 2),
-    ("arbitrum", 2, 2),
-    ("optimism", 2, 2),
-    ("starknet", 2, 2),
-    ("immutable-x", 2, 2),
-    ("tether", 4, 2),
-    ("usd-coin", 4, 2),
-    ("dai", 4, 2),
-    ("true-usd", 4, 2),
-    ("binance-usd", 4, 4),
-    ("uniswap", 3, 2),
-    ("aave", 3, 2),
-    ("curve-dao-token", 3, 2),
-    ("maker", 3, 2),
-    ("lido-dao", 3, 2),
-    ("pancakeswap-token", 3, 4),
-    ("chainlink", 5, 2),
-    ("the-graph", 5, 2),
-    ("binancecoin", 6, 4),
-    ("crypto-com-chain", 6, 9),
-    ("okb", 6, 9),
-    ("kucoin-shares", 6, 9),
-    ("dogecoin", 7, 9),
-    ("shiba-inu", 7, 2),
-    ("pepe", 7, 2),
-    ("ripple", 8, 9),
-    ("litecoin", 8, 9),
-    ("bitcoin-cash", 8, 9),
-    ("filecoin", 8, 9),
-    ("hedera-hashgraph", 8, 9),
-    ("vechain", 8, 9),
-    ("theta-token", 8, 9),
-    ("the-sandbox", 8, 2),
-    ("decentraland", 8, 2),
-]
-
-MAPPING_SCHEMA = "coin_id string, category_key bigint, platform_key bigint"
-
 
 def dim_category(spark: SparkSession, table: DataFrame | None = None) -> DataFrame:
     """The category dimension: the caller's table unchanged, or the eight fixed rows."""
@@ -110,8 +55,3 @@ def dim_platform(spark: SparkSession, table: DataFrame | None = None) -> DataFra
     if table is not None:
         return table.select(*schemas.columns(schemas.DIM_PLATFORM))
     return spark.createDataFrame(PLATFORMS, schemas.DIM_PLATFORM)
-
-
-def asset_mapping(spark: SparkSession) -> DataFrame:
-    """The default asset mapping as a DataFrame."""
-    return spark.createDataFrame(ASSET_MAPPING, MAPPING_SCHEMA)
