@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from marketlake.llm.tokens import encoder
 
 GROUP_TOKENS = 1 << 22
+SPLICED_CHARACTERS = 1 << 20  # remembered words encode a text faster than chunks with offsets do
 COLUMNS = ["start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
 
@@ -82,7 +83,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 1) ->
     end = np.array([end_id], "<u4").tobytes()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, base = encoder(tokenizer), TaskContext.get().partitionId() << 33
+        own, base = encoder(tokenizer, SPLICED_CHARACTERS), TaskContext.get().partitionId() << 33
         docs_of: list[pa.Array] = []
         ids: list[bytes] = []
         waiting = 0

@@ -1,11 +1,12 @@
 """Token ids and counts of whole documents, huge ones included, in bounded memory.
 
 A token never reaches from a character that is not white space into following white space.
-So a text may be cut there, and its parts encoded apart give the ids of the whole. Ordinary
-texts are encoded in such parts, which repeat often and are remembered. Huge documents
-are encoded in overlapping chunks with offsets; two neighbours are spliced at a token end that
-both agree on and that is such a proven place, well inside the overlap. Where the overlap
-has none, it is widened, at last to the whole of both chunks.
+Nor does it join a Latin letter to a following full stop, comma or the like. So a text may be
+cut there, and its parts encoded apart give the ids of the whole. Ordinary texts are encoded in
+such parts, which repeat often and are remembered. Huge documents are encoded in overlapping
+chunks with offsets; two neighbours are spliced at a token end that both agree on and that lies
+before white space, well inside the overlap. Where the overlap has none, it is widened, at last
+to the whole of both chunks.
 """
 
 from __future__ import annotations
@@ -22,10 +23,13 @@ from pyspark.sql import functions as F
 
 # The characters that tokenizers' patterns count as white space.
 SPACE = "\\t-\\r \x85\xa0  -     　"
-PART = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# Latin letters that stay letters when a tokenizer composes or lowers them, unlike the dotted capital I.
+LETTER = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
+PART = re.compile(f"[{SPACE}]*[{LETTER}]++(?![^{SPACE}.,;:!?])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 STABLE = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 MARGIN = 64  # longer than any special token, which a chunk's edge could cut
 REMEMBERED = 800_000
+JOINED = 64
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -34,9 +38,9 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 @cache
-def encoder(path: str) -> Encoder:
-    """One encoder per file and Python process."""
-    return Encoder(path)
+def encoder(path: str, chunk: int = 1 << 15) -> Encoder:
+    """One encoder per file and Python process; texts of more than `chunk` characters are spliced."""
+    return Encoder(path, chunk)
 
 
 class Encoder:
@@ -48,6 +52,8 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.chunk, self.overlap = chunk, overlap
+        exact = [(token.content, i) for i, token in self.tokenizer.get_added_tokens_decoder().items() if token.special and not (token.lstrip or token.rstrip or token.single_word or token.normalized)]
+        self.separator = exact[0] if exact else None
         self.parts: dict[str, bytes] = {}
         self.widened = 0
 
@@ -61,13 +67,30 @@ class Encoder:
                 self.parts.clear()
             new = list(set().union(*(own for own in cut if own)).difference(self.parts))
             for first in range(0, len(new), 4096):
-                some = new[first : first + 4096]
-                for part, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                    self.parts[part] = np.array(encoding.ids, "<u4").tobytes()
+                self._remember(new[first : first + 4096], JOINED if self.separator else 1)
             ids = self.parts.__getitem__
             out += [b"".join(map(ids, own)) if own is not None else b"".join(self.spliced(text)) for text, own in zip(group, cut)]
         return out
 
+    def _remember(self, parts: list[str], joined: int) -> None:
+        """Encode parts, several in one string, as each string has a price of its own.
+
+        A special token separates them: the library encodes what stands between special tokens
+        apart. Parts that hold that token themselves are told by the count and encoded singly.
+        """
+        mark, mark_id = self.separator or ("", -1)
+        groups = [parts[at : at + joined] for at in range(0, len(parts), joined)]
+        encodings = self.tokenizer.encode_batch_fast([mark.join(group) for group in groups], add_special_tokens=False)
+        for group, encoding in zip(groups, encodings):
+            ids = np.array(encoding.ids, "<u4")
+            cuts = (4 * np.flatnonzero(ids == mark_id)).tolist() if joined > 1 else []
+            if len(cuts) != len(group) - 1:
+                self._remember(group, 1)
+                continue
+            whole = ids.tobytes()
+            for part, start, end in zip(group, [0, *(cut + 4 for cut in cuts)], [*cuts, len(whole)]):
+                self.parts[part] = whole[start:end]
+
     def _chunk(self, text: str, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a chunk and where each token ends in the whole text."""
         encoding = self.tokenizer.encode(text[start:end], add_special_tokens=False)

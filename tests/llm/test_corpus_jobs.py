@@ -82,6 +82,7 @@ def test_linked_vectors_equal_brute_force(spark):
 def test_spliced_ids_equal_whole_encoding(name):
     own = tokens.Encoder(tokens.tokenizer_path(name), chunk=600, overlap=140)
     texts = ["", prose(1, 900), "字" * 2000, " " * 1500, "<|endoftext|> a<|endoftext|>b" * 60, "it's   é \x1c! " * 200, "a" * 1500 + " b" * 700]
+    texts += ["Stop, it's x². (a).b,c! e\u0301. n.\u0303 v2.0 'S. don't:'re ü,; <|endoftext|>.a", "one. <|endoftext|> two", "I'm.I'll, we'd!'d İ. \u0958."]
     for text in texts:
         assert own.encode_all([text])[0] == np.array(own.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
     assert own.widened > 0
