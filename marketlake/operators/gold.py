@@ -119,8 +119,9 @@ def fact_resolve_keys(silver: DataFrame, dim_crypto_df: DataFrame) -> DataFrame:
 def gold_integrity(
     fact: DataFrame, dim_crypto_df: DataFrame, dim_date_df: DataFrame, categories: DataFrame, platforms: DataFrame
 ) -> DataFrame:
-    """Per run_date, orphan fact keys against the batch's own dimensions.
+    """Per run_date, orphan fact keys against the batch's own dimensions; a null key is an orphan.
 
+    Pass the rows of ``fact_rows``: ``fact_prices`` has already dropped those without an asset.
     Each dimension is reduced to its distinct keys and left-joined, so the four checks
     finish in one aggregation over the fact. Categories and platforms are fixed lists and
     broadcast; the calendar of a batch is bounded by days.

@@ -148,7 +148,7 @@ def build_gold_frames(
     dim_date = gold_ops.dim_date(silver)
     fact = gold_ops.fact_prices(silver, dim_crypto)
     integrity = gold_ops.gold_integrity(
-        fact, dim_crypto, dim_date, seeds.dim_category(spark), seeds.dim_platform(spark)
+        gold_ops.fact_rows(silver, dim_crypto), dim_crypto, dim_date, seeds.dim_category(spark), seeds.dim_platform(spark)
     )
     return dim_crypto, dim_date, fact, integrity
 

@@ -233,9 +233,9 @@ def fact_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver, dim = _gold(spark, tables_dir)
-    fact = gold_ops.fact_prices(silver, dim)
+    dim = dim.checkpoint()  # read three times below
     return gold_ops.gold_integrity(
-        fact, dim, gold_ops.dim_date(silver), seeds.dim_category(spark), seeds.dim_platform(spark)
+        gold_ops.fact_rows(silver, dim), dim, gold_ops.dim_date(silver), seeds.dim_category(spark), seeds.dim_platform(spark)
     )
 
 
