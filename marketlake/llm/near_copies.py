@@ -2,10 +2,11 @@
 
 An LSH forest proposes, exact comparison decides. Each document has several sequences of
 minimum hashes; documents that agree on the first few of a sequence stand together in its
-sorted prefix trie. The search starts with long prefixes. From the similarities of the pairs
-found it estimates which share of all pairs such prefixes find, and shortens them until that
-share reaches the target. Documents connected by shared prefixes are then compared with one
-another, over the whole sets of their word runs.
+sorted prefix trie. Documents connected by shared prefixes are compared with one another, over
+the whole sets of their word runs. The search starts with long prefixes and shortens them until
+even the least similar pair found was likely enough to be found; large groups of close copies
+therefore can't hide that weaker pairs are missed. Groups that shorter prefixes leave as they
+are aren't compared again.
 """
 
 from __future__ import annotations
@@ -103,8 +104,8 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _comparer(threshold: float, trees: int, length: int):
-    """Links, recall estimate and a spanning set of edges among the documents of one place."""
+def _comparer(threshold: float):
+    """Links, the least similarity of each document's links, and a spanning set of edges in one place."""
 
     def compare(rows: pa.Table, left: int, right: int) -> pa.RecordBatch:
         rows = rows.filter(pc.equal(rows.column("key"), rows.column("found")))  # another text may have the same id
@@ -119,15 +120,14 @@ def _comparer(threshold: float, trees: int, length: int):
         np.fill_diagonal(linked, False)
         if left != right:
             linked &= block[:, None] != block[None, :]
-        share = np.where(linked, 1 - (1 - np.minimum(alike, 1) ** length) ** trees, 1.0)
         root = links_within(linked)
-        arrays = [pa.array(ids), pa.array(ids[root]), pa.array((linked @ copies.astype(np.float64)).astype(np.int64)), pa.array(linked.sum(1).astype(np.float64)), pa.array(np.where(linked, 1 / share, 0).sum(1))]
-        return pa.RecordBatch.from_arrays(arrays, ["key", "root", "links", "found", "expected"])
+        arrays = [pa.array(ids), pa.array(ids[root]), pa.array((linked @ copies.astype(np.float64)).astype(np.int64)), pa.array(np.where(linked, alike, 1.0).min(axis=1, initial=1.0))]
+        return pa.RecordBatch.from_arrays(arrays, ["key", "root", "links", "least"])
 
     return compare
 
 
-def near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, trees: int = 10, depth: int = 6, recall: float = 0.99) -> DataFrame:
+def near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, trees: int = 16, depth: int = 5, recall: float = 0.999) -> DataFrame:
     """One row per document: `doc_id`, `class_id`, `n_links` and `copies`.
 
     `class_id` is the smallest id among the documents connected by links; `n_links` counts the
@@ -135,21 +135,28 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, trees: i
     documents with the same words, itself included. Case and punctuation do not count. A text
     of fewer than `size` words is one run of words. Texts without a word (nulls are empty
     texts) link only with equal ones. Rows that repeat an id are documents of their own. Only
-    `doc_id` and `text` are read.
+    `doc_id` and `text` are read. `recall` is the chance at which the least
+    similar pair found (without any, one at `threshold`) must be found.
     """
     own = written(_signatures(docs, size, trees, depth), "signatures")
     texts = written(own.groupBy("key").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.min("lows").alias("lows")), "texts")
+    groups, found = None, None
     for length in range(depth, 0, -1):
         prefixes = F.array(*(F.struct(F.lit(t).alias("tree"), F.expr(f"substring(lows, {4 * depth * t + 1}, {4 * length})").alias("prefix")) for t in range(trees)))
         leaves = texts.where("length(lows) > 0").select("key", F.explode(prefixes).alias("leaf")).select("key", "leaf.*")
         shared = leaves.groupBy("tree", "prefix").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1")
-        near = components(leaves.join(shared, ["tree", "prefix"]).where("key != first").select("key", "first"))
-        members = near.withColumnRenamed("node", "key").join(texts.select("key", "rep", "copies"), "key")
+        near = components(leaves.join(shared, ["tree", "prefix"]).where("key != first").select("key", "first")).withColumnRenamed("node", "key")
+        grown = near
+        if groups is not None:  # groups only grow, so one with the same first key and size is the same
+            same = near.groupBy("component").count().join(groups.groupBy("component").count(), ["component", "count"]).select("component")
+            grown, kept = near.join(same, "component", "left_anti"), found.join(near.join(same, "component", "left_semi").select("key"), "key", "left_semi")
+        members = grown.join(texts.select("key", "rep", "copies"), "key")
         read = docs.select(F.col("doc_id").alias("rep"), "text").join(members, "rep").drop("rep")
         cells = dealt(_word_sets(read, size), "component", "key", BLOCK)
-        found = written(each_place(cells, _comparer(threshold, trees, length), "key bigint, root bigint, links bigint, found double, expected double"), "links")
-        total = found.agg(F.sum("found"), F.sum("expected")).first()
-        if not total[1] or total[0] >= recall * total[1]:
+        compared = each_place(cells, _comparer(threshold), "key bigint, root bigint, links bigint, least double")
+        found, groups = written(compared if groups is None else compared.unionByName(kept), "links"), near
+        least = found.where("links > 0").agg(F.min("least")).first()[0] or threshold
+        if 1 - (1 - min(least, 1.0) ** length) ** trees >= recall:
             break
     grouped = components(found.where("key != root").select("key", "root")).withColumnRenamed("node", "key")
     links = found.groupBy("key").agg(F.sum("links").alias("links"))

@@ -54,6 +54,16 @@ def test_large_groups_are_compared_whole(spark, monkeypatch):
     assert {(r["class_id"], r["n_links"]) for r in found} == {(0, 29)}
 
 
+def test_close_copies_do_not_hide_that_weak_pairs_are_missed(spark):
+    base = prose(6, 200).split()
+    texts = [(i, " ".join([*base[:i], f"w{i}", *base[i + 1 :]])) for i in range(60)]
+    for i in range(100, 220, 2):  # pairs that share 90 of 110 runs
+        own = prose(i, 104).split()
+        texts += [(i, " ".join(own)), (i + 1, " ".join([*own[:20], "x", *own[21:60], "y", *own[61:]]))]
+    found = near_copies.near_copies(documents(spark, texts)).where("doc_id >= 100").collect()
+    assert {(r["doc_id"], r["class_id"], r["n_links"]) for r in found} == {(i, i - i % 2, 1) for i in range(100, 220)}
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 99), (99, 100), (7, 7), (200, 200), (None, 3)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
