@@ -1,6 +1,7 @@
 """The warehouse as the dashboards read it: the star view and the eight sheets.
 
-Sheets identify assets by name, not id, and sum over every loaded day. Facts are reduced
+Sheets identify assets by name, not id, and sum over every loaded day; :func:`between_dates`
+limits the facts of any sheet to a day or a range of days. Facts are reduced
 per asset key (and date where needed) before they meet the asset dimension, so the
 join and the per-name grouping see one row per key instead of one per fact; a popular
 name shared by many ids never piles its facts into one task.
@@ -8,6 +9,7 @@ name shared by many ids never piles its facts into one task.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +30,18 @@ PANELS = [
 ]
 
 
+def between_dates(fact: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Facts from ``start`` to ``end``, both included; ``None`` leaves that side open.
+
+    The filter is on date_key, by which the warehouse partitions its facts, so other days aren't read.
+    """
+    if start is not None:
+        fact = fact.where(F.col("date_key") >= int(start.strftime("%Y%m%d")))
+    if end is not None:
+        fact = fact.where(F.col("date_key") <= int(end.strftime("%Y%m%d")))
+    return fact
+
+
 def star_view(
     fact: DataFrame, assets: DataFrame, calendar: DataFrame, categories: DataFrame, platforms: DataFrame
 ) -> DataFrame:
@@ -199,12 +213,14 @@ def platform_analysis(fact: DataFrame, assets: DataFrame, platforms: DataFrame)
     )
 
 
-def ten_best_ranks(fact: DataFrame, assets: DataFrame, n: int = 10) -> DataFrame:
-    """The n facts with the best provider rank over all days, with asset name and ticker.
+def ten_best_ranks(
+    fact: DataFrame, assets: DataFrame, n: int = 10, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """The n facts with the best provider rank over all days (or those chosen), with asset name and ticker.
 
     ``orderBy(...).limit(n)`` plans as a top-k: each task keeps n rows.
     """
-    joined = fact.join(assets.select("crypto_key", "name", "symbol"), "crypto_key")
+    joined = between_dates(fact, start, end).join(assets.select("crypto_key", "name", "symbol"), "crypto_key")
     top = joined.orderBy("market_cap_rank", "date_key", "crypto_key").limit(n)
     w = Window.orderBy("market_cap_rank", "date_key", "crypto_key")
     return top.select(
@@ -293,20 +309,27 @@ def market_dashboard(
     categories: DataFrame,
     platforms: DataFrame,
     names: Sequence[str] | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
 ) -> DataFrame:
-    """All eight sheets under one optional name selection."""
-    totals = name_day_totals(fact, assets, calendar).checkpoint()  # eight panels read it
+    """All eight sheets under one optional selection of names and days."""
+    totals = name_day_totals(between_dates(fact, start, end), assets, calendar).checkpoint()  # eight panels read it
     return dashboard_panels(totals, categories, platforms, names)
 
 
 def asset_detail(
-    fact: DataFrame, assets: DataFrame, calendar: DataFrame, names: Sequence[str]
+    fact: DataFrame,
+    assets: DataFrame,
+    calendar: DataFrame,
+    names: Sequence[str],
+    start: dt.date | None = None,
+    end: dt.date | None = None,
 ) -> DataFrame:
     """Drill-down for chosen names: the two KPIs, summed range per name and price history."""
     if names is None:
         raise ValueError("asset_detail needs a list of asset names")
     a = assets.select("crypto_key", "name").where(F.col("name").isin(list(names)))
-    chosen_fact = fact.join(a.select("crypto_key"), "crypto_key", "left_semi")
+    chosen_fact = between_dates(fact, start, end).join(a.select("crypto_key"), "crypto_key", "left_semi")
     totals = name_day_totals(chosen_fact, a, calendar)
     return dashboard_panels(
         totals, None, None, names, panels=["kpi_current_price", "kpi_market_cap", "volatility", "price_evolution"]
