@@ -2,7 +2,10 @@
 
 Each half-round links a node's neighbours straight to the smallest of them. The graph becomes
 a set of stars after a number of rounds that grows with the logarithm of its size. Nothing is
-gathered in one place: both steps are a grouped minimum and a join.
+gathered in one place: both steps are a grouped minimum and a join. The centre of a large star has
+very many edges, so the minimum of each node is written before edges are joined to it: the
+planner then broadcasts a small table, and splits the edges of such a centre over several tasks
+otherwise, which it can't do for a side that it still has to group.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from marketlake.llm.tables import written
 def _starred(edges: DataFrame) -> DataFrame:
     """One round over edges from a larger node `a` to a smaller node `b`."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    least = written(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "least")
     larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
     least = larger.groupBy("a").agg(F.min("b").alias("m"))
     smaller = larger.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
