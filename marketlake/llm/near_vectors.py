@@ -2,10 +2,10 @@
 
 Every vector keeps a short list of near vectors. The lists start from small groups of vectors on
 the same side of random planes, and improve in rounds in which the neighbours of each vector
-are compared with one another. A list that is full of links would hide more of them; the lists
-of connected vectors are therefore widened to all that they are connected with, in places of
-bounded size. An audit compares a sample with all vectors, and more planes are drawn until
-the share of links found is high enough.
+are compared with one another. A list that is full of links may hide more of
+them. Vectors with such lists are therefore searched again among themselves, each without the
+vectors that it is already connected with, until no list is full of links. In the end all
+connected vectors are compared with one another, in places of bounded size.
 """
 
 from __future__ import annotations
@@ -46,10 +46,15 @@ def _cosines(rows: pa.Table, left: int, right: int) -> tuple[np.ndarray, np.ndar
 
 
 def _neighbours(length: int, least: float):
-    """The nearest of each vector within a place, as rows `key`, `other`, `cosine`."""
+    """The nearest of each vector within a place, without those of its own `part`, as rows `key`, `other`, `cosine`."""
 
     def compare(rows: pa.Table, left: int, right: int) -> pa.RecordBatch:
-        keys, _, cosine = _cosines(rows, left, right)
+        part = rows.column("part").to_numpy()
+        if (part == part[0]).all():
+            rows = rows.slice(0, 1)
+        keys, first, cosine = _cosines(rows, left, right)
+        part = part[first]
+        cosine[part[:, None] == part[None, :]] = -1
         near = np.argsort(-cosine, axis=1, kind="stable")[:, :length]
         value = np.take_along_axis(cosine, near, axis=1)
         row, place = np.nonzero(value >= least)
@@ -91,68 +96,54 @@ def _sides(vectors: DataFrame, trees: int, leaf: int, seed: int) -> DataFrame:
             yield pa.array(list(out), pa.list_(pa.int32()))
 
     sizes = vectors.groupBy("space").agg(F.greatest(F.ceil(F.log2(F.count("*") / leaf)), F.lit(0)).cast("int").alias("_bits"))
-    coded = vectors.join(sizes, "space").select("key", "vector", "space", "_bits", F.posexplode(codes("vector")).alias("_tree", "_code"))
+    coded = vectors.join(sizes, "space").select("key", "vector", "part", "space", "_bits", F.posexplode(codes("vector")).alias("_tree", "_code"))
     mask = F.expr(f"_code & (shiftleft(1, least(_bits, {PLANES})) - 1)")
-    return coded.select("key", "vector", F.xxhash64("space", "_tree", mask).alias("group"))
-
-
-def _audit(vectors: DataFrame, found: DataFrame, threshold: float, sample: int) -> float:
-    """The share of the links of about `sample` vectors that were found, by comparing them with all."""
-    place = F.pmod(F.xxhash64("key", F.lit(3)), F.lit(1 << 30)) / float(1 << 30)
-    asked = vectors.where(place < min(1.0, sample / max(vectors.count(), 1))).select("key", "space", "vector").collect()
-    spaces: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    for space in {row["space"] for row in asked}:
-        own = [row for row in asked if row["space"] == space]
-        spaces[space] = np.array([row["key"] for row in own]), unit_rows(pa.array([row["vector"] for row in own]))
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            space = batch.column("space").to_numpy()
-            for value in np.intersect1d(space, list(spaces)).tolist():
-                at = np.flatnonzero(space == value)
-                keys, rows = spaces[value]
-                own = batch.column("key").to_numpy()[at]
-                near = (rows @ unit_rows(batch.column("vector").take(pa.array(at))).T >= threshold) & (keys[:, None] != own[None, :])
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array((near @ batch.column("copies").to_numpy()[at].astype(np.float64)).astype(np.int64))], ["key", "wanted"])
-
-    wanted = vectors.mapInArrow(compared, "key bigint, wanted bigint").groupBy("key").agg(F.sum("wanted").alias("wanted")).where("wanted > 0")
-    links = found.groupBy("key").agg(F.sum("links").alias("links"))
-    total = wanted.join(links, "key", "left").agg(F.sum("wanted"), F.sum(F.least("wanted", F.coalesce("links", F.lit(0))))).first()
-    return total[1] / total[0] if total[0] else 1.0
+    return coded.select("key", "vector", "part", F.xxhash64("space", "_tree", mask).alias("group"))
+
+
+def _descended(vectors: DataFrame, near: float, length: int, trees: int, leaf: int, seed: int) -> DataFrame:
+    """The `length` nearest of each vector among those of another `part`, at cosine `near` or more."""
+    started = each_place(dealt(_sides(vectors, trees, leaf, seed), "group", "key", BLOCK), _neighbours(length, near), "key bigint, other bigint, cosine double")
+    lists = written(_shortest(started, length), "neighbours")
+    size = lists.agg(F.count("*"), F.sum("cosine")).first()
+    for _ in range(4 if size[0] else 0):
+        around = lists.select(F.col("key").alias("group"), F.col("other").alias("key")).unionByName(lists.select(F.col("key").alias("group"), "key")).distinct()
+        local = each_place(dealt(around.join(vectors.select("key", "vector", "part"), "key"), "group", "key", BLOCK), _neighbours(length, near), "key bigint, other bigint, cosine double")
+        lists = written(_shortest(lists.unionByName(local), length), "neighbours")
+        new = lists.agg(F.count("*"), F.sum("cosine")).first()
+        if new[0] - size[0] < 0.01 * new[0] and new[1] - size[1] < 0.001 * new[1]:
+            break
+        size = new
+    return lists
 
 
-def linked_vectors(vectors: DataFrame, threshold: float = 0.98, near: float = 0.9, length: int = 10, trees: int = 8, leaf: int = 256, recall: float = 0.99, sample: int = 400) -> DataFrame:
+def linked_vectors(vectors: DataFrame, threshold: float = 0.98, near: float = 0.9, length: int = 10, trees: int = 8, leaf: int = 256, max_rounds: int = 50) -> DataFrame:
     """One row per vector: `vec_id`, `n_links`, `component_id` and `kept`.
 
     Vectors are compared when `label` is equal and not null and they have one length, by cosine
     in double precision. Vectors that are null, empty, zero or hold a null or non-finite number
     link with nothing. `n_links` counts the other vectors at `threshold` or more, equal ones
     included; `component_id` is the smallest connected id. Rows that repeat an id are vectors
-    of their own. Lists keep the `length` nearest vectors at cosine `near` or more. `sample`
-    bounds the vectors of the audit. Other columns are not read.
+    of their own. Lists keep the `length` nearest vectors at cosine `near` or more. Other
+    columns are not read.
     """
     sound = F.expr("label is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x != 0)")
     own = vectors.select("vec_id", "label", "embedding", F.when(sound, F.xxhash64("label", "embedding")).alias("key"))
     groups = own.where("key is not null").groupBy("key", F.xxhash64("label", F.size("embedding")).alias("space"))
     distinct = written(groups.agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.first("embedding").alias("vector")), "vectors")
-    lists, found = None, None
-    for attempt in range(4):
-        started = each_place(dealt(_sides(distinct, trees, leaf, attempt), "group", "key", BLOCK), _neighbours(length, near), "key bigint, other bigint, cosine double")
-        lists = written(_shortest(started if lists is None else started.unionByName(lists), length), "neighbours")
-        size = lists.agg(F.count("*"), F.sum("cosine")).first()
-        for _ in range(4):
-            around = lists.select(F.col("key").alias("group"), F.col("other").alias("key")).unionByName(lists.select(F.col("key").alias("group"), "key")).distinct()
-            local = each_place(dealt(around.join(distinct.select("key", "vector"), "key"), "group", "key", BLOCK), _neighbours(length, near), "key bigint, other bigint, cosine double")
-            lists = written(_shortest(lists.unionByName(local), length), "neighbours")
-            new = lists.agg(F.count("*"), F.sum("cosine")).first()
-            if not new[0] or (new[0] - size[0] < 0.01 * new[0] and new[1] - size[1] < 0.001 * new[1]):
-                break
-            size = new
-        near_groups = components(lists.where(F.col("cosine") >= threshold).select("key", "other")).withColumnRenamed("node", "key")
-        members = near_groups.join(distinct.select("key", "vector", "copies"), "key")
-        found = written(each_place(dealt(members, "component", "key", BLOCK), _linker(threshold), "key bigint, root bigint, links bigint"), "links")
-        if _audit(distinct, found, threshold, sample) >= recall:
+    searched, joined = distinct.withColumn("part", F.col("key")), None
+    for attempt in range(max_rounds):
+        lists = _descended(searched, near, length, trees, leaf, attempt)
+        links = lists.where(F.col("cosine") >= threshold).select("key", "other")
+        joined = components(links if joined is None else links.unionByName(joined.select("key", F.col("part").alias("other")))).toDF("key", "part")
+        full = links.groupBy("key").count().where(F.col("count") >= length).select("key")
+        searched = written(distinct.join(joined, "key").join(full, "key"), "searched")
+        if searched.isEmpty():
             break
+    else:
+        raise RuntimeError(f"lists of near vectors were still full of links after {max_rounds} rounds")
+    members = joined.withColumnRenamed("part", "component").join(distinct.select("key", "vector", "copies"), "key")
+    found = written(each_place(dealt(members, "component", "key", BLOCK), _linker(threshold), "key bigint, root bigint, links bigint"), "links")
     connected = components(found.where("key != root").select("key", "root")).withColumnRenamed("node", "key")
     links = found.groupBy("key").agg(F.sum("links").alias("links"))
     known = distinct.select("key", "rep", "copies").join(connected, "key", "left").join(links, "key", "left").withColumn("component", F.coalesce("component", "key"))

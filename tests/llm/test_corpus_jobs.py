@@ -88,6 +88,23 @@ def test_linked_vectors_equal_brute_force(spark):
     assert near_vectors.linked_vectors(table.limit(0)).count() == 0
 
 
+def around(rng, centre, n, spread=0.01):
+    """Made-up vectors close to a centre."""
+    return [[float(x) for x in centre + spread * rng.standard_normal(len(centre))] for _ in range(n)]
+
+
+def test_dense_groups_of_vectors_that_touch_are_one(spark):
+    rng = np.random.default_rng(3)
+    one, side = np.eye(16)[:2]
+    vectors = around(rng, one, 40) + around(rng, 0.99 * one + 0.14 * side, 40)
+    unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosine = unit @ unit.T
+    assert (np.sort(cosine[:40, :40], axis=1)[:, -11] > cosine[:40, 40:].max(axis=1)).all()
+    table = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>, label int")
+    found = {r["vec_id"]: (r["component_id"], r["n_links"]) for r in near_vectors.linked_vectors(table).collect()}
+    assert found == {i: (0, int((line >= 0.98).sum()) - 1) for i, line in enumerate(cosine)}
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_spliced_ids_equal_whole_encoding(name):
     own = tokens.Encoder(tokens.tokenizer_path(name), chunk=600, overlap=140)
