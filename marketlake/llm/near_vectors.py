@@ -2,7 +2,8 @@
 
 Every vector keeps a short list of near vectors. The lists start from small groups of vectors on
 the same side of random planes, and improve in rounds in which the neighbours of each vector
-are compared with one another. A list that is full of links may hide more of
+are compared with one another. So many groupings are drawn that even a pair that is just close
+enough shares one of them with the wanted chance. A list that is full of links may hide more of
 them. Vectors with such lists are therefore searched again among themselves, each without the
 vectors that it is already connected with, until no list is full of links. In the end all
 connected vectors are compared with one another, in places of bounded size.
@@ -10,6 +11,7 @@ connected vectors are compared with one another, in places of bounded size.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,6 +82,16 @@ def _shortest(lists: DataFrame, length: int) -> DataFrame:
     return lists.distinct().withColumn("_place", order).where(F.col("_place") <= length).drop("_place")
 
 
+def _groupings(count: int, threshold: float, recall: float, leaf: int) -> int:
+    """How many groupings of `count` vectors bring a pair at `threshold` together with chance `recall`.
+
+    A random plane parts two vectors with a chance of their angle by pi.
+    """
+    planes = min(max(math.ceil(math.log2(max(count, 1) / leaf)), 0), PLANES)
+    together = (1 - math.acos(min(max(threshold, -1.0), 1.0)) / math.pi) ** planes
+    return 1 if together >= recall else math.ceil(math.log(1 - recall) / math.log(1 - together))
+
+
 def _sides(vectors: DataFrame, trees: int, leaf: int, seed: int) -> DataFrame:
     """The vectors once for each of `trees` groupings into leaves of about `leaf` rows."""
 
@@ -117,15 +129,16 @@ def _descended(vectors: DataFrame, near: float, length: int, trees: int, leaf: i
     return lists
 
 
-def linked_vectors(vectors: DataFrame, threshold: float = 0.98, near: float = 0.9, length: int = 10, trees: int = 8, leaf: int = 256, max_rounds: int = 50) -> DataFrame:
+def linked_vectors(vectors: DataFrame, threshold: float = 0.98, near: float = 0.9, length: int = 10, trees: int = 8, leaf: int = 256, recall: float = 0.999, max_rounds: int = 50) -> DataFrame:
     """One row per vector: `vec_id`, `n_links`, `component_id` and `kept`.
 
     Vectors are compared when `label` is equal and not null and they have one length, by cosine
     in double precision. Vectors that are null, empty, zero or hold a null or non-finite number
     link with nothing. `n_links` counts the other vectors at `threshold` or more, equal ones
     included; `component_id` is the smallest connected id. Rows that repeat an id are vectors
-    of their own. Lists keep the `length` nearest vectors at cosine `near` or more. Other
-    columns are not read.
+    of their own. Lists keep the `length` nearest vectors at cosine `near` or more. `recall`
+    is the least chance at which a pair at `threshold` is compared; at least `trees` groupings
+    are drawn. Other columns are not read.
     """
     sound = F.expr("label is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x != 0)")
     own = vectors.select("vec_id", "label", "embedding", F.when(sound, F.xxhash64("label", "embedding")).alias("key"))
@@ -133,7 +146,8 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.98, near: float = 0.
     distinct = written(groups.agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.first("embedding").alias("vector")), "vectors")
     searched, joined = distinct.withColumn("part", F.col("key")), None
     for attempt in range(max_rounds):
-        lists = _descended(searched, near, length, trees, leaf, attempt)
+        largest = searched.groupBy("space").count().agg(F.max("count")).first()[0] or 0
+        lists = _descended(searched, near, length, max(trees, _groupings(largest, threshold, recall, leaf)), leaf, attempt)
         links = lists.where(F.col("cosine") >= threshold).select("key", "other")
         joined = components(links if joined is None else links.unionByName(joined.select("key", F.col("part").alias("other")))).toDF("key", "part")
         full = links.groupBy("key").count().where(F.col("count") >= length).select("key")

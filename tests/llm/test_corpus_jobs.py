@@ -105,6 +105,17 @@ def test_dense_groups_of_vectors_that_touch_are_one(spark):
     assert found == {i: (0, int((line >= 0.98).sum()) - 1) for i, line in enumerate(cosine)}
 
 
+def test_a_dense_group_does_not_hide_that_pairs_of_vectors_are_missed(spark):
+    rng = np.random.default_rng(4)
+    vectors = around(rng, rng.standard_normal(32), 200)
+    for _ in range(100):  # pairs at cosine 0.981
+        one, other = np.linalg.qr(rng.standard_normal((32, 2)))[0].T
+        vectors += [one.tolist(), (0.981 * one + (1 - 0.981**2) ** 0.5 * other).tolist()]
+    table = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>, label int")
+    found = near_vectors.linked_vectors(table, trees=1, leaf=4).where("vec_id >= 200").collect()
+    assert {(r["vec_id"], r["component_id"], r["n_links"]) for r in found} == {(i, i - i % 2, 1) for i in range(200, 400)}
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_spliced_ids_equal_whole_encoding(name):
     own = tokens.Encoder(tokens.tokenizer_path(name), chunk=600, overlap=140)
