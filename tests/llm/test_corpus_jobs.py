@@ -243,6 +243,20 @@ def test_fingerprints(spark):
     assert all(0 <= r["near"] <= 1 for r in rows) and {r["near"] for r in rows if r["doc_id"] == 200} == {1.0}
 
 
+def test_fingerprints_of_a_large_group_of_near_copies_are_alike(spark):
+    # Made-up words: 100 near copies of one text among 200 unlike ones.
+    base = [f"shared{k}" for k in range(120)]
+    texts = [(i, " ".join([*base[:i], f"edit{i % 20}", *base[i + 1 :]])) for i in range(100)]
+    texts += [(i, " ".join(f"word{random.Random(i * 1000 + k).randrange(2000)}" for k in range(60))) for i in range(100, 300)]
+    docs = documents(spark, texts)
+    own = docs.select("doc_id", term_fingerprints.fingerprint(F.col("text"), term_fingerprints.lexicon(docs)).alias("print")).where("doc_id < 100")
+    near = own.alias("a").join(own.alias("b"), F.expr("b.doc_id = a.doc_id + 1")).select(term_fingerprints.likeness(F.col("a.print"), F.col("b.print")).alias("near"))
+    assert near.agg(F.avg("near")).first()[0] > 0.8
+    few = documents(spark, [(1, " ".join(base)), (2, " ".join([*base[:-1], "edit"]))]).select(term_fingerprints.fingerprint(F.col("text"), []).alias("print"))
+    one, other = (row["print"] for row in few.collect())
+    assert sum(a == b for a, b in zip(one, other)) >= 60
+
+
 def test_pipeline_on_odd_tables(spark):
     import corpus_pipeline
 
