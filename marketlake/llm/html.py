@@ -36,7 +36,9 @@ BLOCKS = set(
     "head header hr html label legend li main menu nav ol p pre section summary table tbody td tfoot th thead title tr ul".split()
 )
 CLOSED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th", "h1", "h2", "h3", "h4", "h5", "h6"}
-# Elements, and words in class, id or role, that mark text beside the article.
+# Elements, and words in class, id or role, that mark text beside the article. On a block around
+# the whole page or article such a word only tells what else is there, as in "has-sidebar".
+AROUND_ALL = {"html", "body", "main", "article"}
 ASIDE_TAGS = {"head", "nav", "footer", "aside", "form", "menu", "dialog", "button", "label", "legend"}
 ASIDE_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disclaimer discussion disqus footer gdpr "
@@ -47,6 +49,12 @@ MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 LONGEST_GROUP = 6
 
 
+def _aside_names(attributes: str) -> set[str]:
+    """The names in class, id and role that hold a word for text beside the article, without digits."""
+    names = [re.findall("[a-z]+", name) for own in MARKS.findall(attributes) for name in "".join(own).lower().split()]
+    return {"-".join(words) for words in names if not ASIDE_WORDS.isdisjoint(words)}
+
+
 def text_slots(page: str) -> list[tuple[str, str]]:
     """The page's blocks of text in order, each with the slot it stands in."""
     found: list[tuple[str, str]] = []
@@ -84,7 +92,7 @@ def text_slots(page: str) -> list[tuple[str, str]]:
             names.pop(), labels.pop()
         elif names and names[-1] == "p":  # a paragraph holds no other block
             names.pop(), labels.pop()
-        words = {word for own in MARKS.findall(match[4]) for word in re.split(r"[^a-z]+", "".join(own).lower())} & ASIDE_WORDS if match[4] else ()
+        words = _aside_names(match[4]) if match[4] and name not in AROUND_ALL else ()
         names.append(name)
         labels.append(".".join([name, *sorted(words)]))
     flush()
@@ -131,12 +139,26 @@ def readable(wrapper: list[list]) -> str:
     return " ".join("(" + ", ".join(slots) + ")" + ("*" if many and maybe else "+" if many else "?" if maybe else "") for slots, many, maybe in wrapper)
 
 
-def _beside(slot: str) -> bool:
-    """Whether a slot stands in a menu, footer, form, advert, comment or the like."""
-    inner = False
+def _large_blocks(pages: dict[str, tuple[int, int, int]]) -> set[str]:
+    """The paths of blocks around other blocks that hold more than half of the host's text."""
+    sizes: dict[str, int] = {}
+    for slot, (_, _, chars) in pages.items():
+        for end in (match.start() for match in re.finditer(" ", slot)):
+            sizes[slot[:end]] = sizes.get(slot[:end], 0) + chars
+    total = sum(chars for _, _, chars in pages.values())
+    return {path for path, chars in sizes.items() if 2 * chars > total}
+
+
+def _beside(slot: str, large: set[str]) -> bool:
+    """Whether a slot stands in a menu, footer, form, advert, comment or the like.
+
+    The class, id and role of `large` blocks do not count.
+    """
+    inner, path = False, ""
     for label in slot.split(" "):
         tag, *words = label.split(".")
-        if words or tag in ASIDE_TAGS or (tag == "header" and not inner):
+        path = f"{path} {label}".strip()
+        if (words and path not in large) or tag in ASIDE_TAGS or (tag == "header" and not inner):
             return True
         inner = inner or tag in ("article", "main")
     return False
@@ -150,8 +172,9 @@ def article_slots(wrapper: list[list], pages: dict[str, tuple[int, int, int]]) -
     block with most of the text does. A slot with one text on most pages is part of the layout,
     unless it is the largest.
     """
-    slots = [slot for slot in dict.fromkeys(s for group in wrapper for s in group[0]) if not _beside(slot)]
-    inner = [slot for slot in slots if re.search(r"\b(article|main)\b", slot)]
+    large = _large_blocks(pages)
+    slots = [slot for slot in dict.fromkeys(s for group in wrapper for s in group[0]) if not _beside(slot, large)]
+    inner = [slot for slot in slots if re.search(r"(?:^| )(article|main)(?: |$)", slot)]
     if not inner and slots:
         total, block = sum(pages[s][2] for s in slots), ""
         while True:
@@ -161,7 +184,7 @@ def article_slots(wrapper: list[list], pages: dict[str, tuple[int, int, int]]) -
                     step = block + slot[len(block) :].split(" ")[0] + " "
                     sizes[step] = sizes.get(step, 0) + pages[slot][2]
             best = max(sizes, key=lambda s: (sizes[s], s), default="")
-            if not best or sizes[best] < 0.6 * total or re.search(r"\b(p|h\d|li|pre|blockquote|td|dd)\b", best.split(" ")[-2]):
+            if not best or sizes[best] < 0.6 * total or re.search(r"\b(p|h\d|li|pre|blockquote|td|dd)\b", best.split(" ")[-2].split(".")[0]):
                 break
             block = best
         inner = [slot for slot in slots if (slot + " ").startswith(block)]

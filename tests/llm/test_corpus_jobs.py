@@ -223,6 +223,17 @@ def test_main_text_without_and_with_article_element(spark):
     assert found[50] == "A\n\none two" and found[51] == found[52] == "" and len(found) == 24
 
 
+def test_main_text_inside_blocks_whose_class_names_what_is_beside(spark):
+    side = "<div class=sidebar><p>Other news</p></div>"
+    pages = [
+        f"<body class='has-sidebar'><article class='post comments-open'><h1>A</h1><p>{prose(1)}</p></article>{side}</body>",
+        f"<body><div class='content with-sidebar'><h1>A</h1><p>{prose(1)}</p></div>{side}</body>",
+    ]
+    rows = [(i, f"http://h{i}.example/", page) for i, page in enumerate(pages)]
+    found = html.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {(r["page_id"], r["text"]) for r in found} == {(i, f"A\n\n{prose(1)}") for i in range(2)}
+
+
 def test_wrapper_resolves_mismatches():
     one, other = html.fold(["a", "b", "b", "c"]), html.fold(["a", "b", "d", "e", "d", "e", "c"])
     assert html.readable(html.align(one, other)) in ("(a) (b)+ (d, e)* (c)", "(a) (b)* (b)? (d, e)* (c)", "(a) (b)* (d, e)* (c)")
