@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm import html, language, mixing, near_copies, near_vectors, packing, quality, term_fingerprints, tokens, toxicity, training
+from marketlake.llm import alignment, html, language, mixing, near_copies, near_vectors, packing, quality, term_fingerprints, tokens, toxicity, training
 
 SEQUENCE_TOKENS = 2048
 
@@ -113,3 +113,8 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents share at least 0.8 of their runs of five words, and in which groups?"""
     return near_copies.near_copies(table(spark, tables_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well do the tokens of a byte-level and a piece vocabulary match in each document?"""
+    return alignment.align(table(spark, tables_dir, "documents"), tokens.tokenizer_path("byte_bpe_50k.json"), tokens.tokenizer_path("piece_bpe_32k.model"))
