@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm import alignment, html, language, mixing, near_copies, near_vectors, packing, quality, term_fingerprints, tokens, toxicity, training
+from marketlake.llm import alignment, histogram_packing, html, language, mixing, near_copies, near_vectors, packing, quality, term_fingerprints, tokens, toxicity, training
 
 SEQUENCE_TOKENS = 2048
 
@@ -118,3 +118,9 @@ def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well do the tokens of a byte-level and a piece vocabulary match in each document?"""
     return alignment.align(table(spark, tables_dir, "documents"), tokens.tokenizer_path("byte_bpe_50k.json"), tokens.tokenizer_path("piece_bpe_32k.model"))
+
+
+def fewest_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where does each document's tokens go in as few training sequences of 4,096 tokens as possible?"""
+    pieces = histogram_packing.pack(table(spark, tables_dir, "documents"), tokens.tokenizer_path("word_bpe_49k.json"), 4096)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
