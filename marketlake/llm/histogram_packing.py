@@ -31,6 +31,7 @@ from marketlake.llm.tokens import LETTER, SPACE, Encoder
 
 WORD = re.compile(f"[{LETTER}]++(?![^{SPACE}.,;:!?])|[^{SPACE}]+")
 PLAIN = re.compile(f"[{LETTER}]+")
+CASED = re.compile("[^\0-ɏ]|İ|<")  # characters whose case depends on their place, and special tokens
 REMEMBERED = 1_000_000
 SHORT = 64  # characters of a word that is remembered
 OFFERED = 48  # lengths that one knapsack chooses from
@@ -48,12 +49,13 @@ class WordEncoder(Encoder):
         vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.lowers = self.tokenizer.encode("A").ids == self.tokenizer.encode("a").ids
         self.words: dict[str, bytes] = {}
 
     def encode_words(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text, as little-endian unsigned 32-bit numbers."""
         for start in range(0, len(texts), 256):
-            cut = [WORD.findall(text) for text in texts[start : start + 256]]
+            cut = [WORD.findall(text.lower() if self.lowers and not CASED.search(text) else text) for text in texts[start : start + 256]]
             if len(self.words) > REMEMBERED:
                 self.words.clear()
             new = set().union(*cut).difference(self.words)
