@@ -363,3 +363,45 @@ def daily_returns(fact: DataFrame, assets: DataFrame) -> DataFrame:
         F.when(F.col("previous_price") != 0, change / F.col("previous_price") * 100).alias("price_change_pct"),
     )
 
+
+
+def daily_market_report(
+    fact: DataFrame, assets: DataFrame, calendar: DataFrame, categories: DataFrame, start: int | None = None, end: int | None = None
+) -> DataFrame:
+    """Per loaded date and category: size, share of the day, change since the loaded date before, and leader.
+
+    The leader has the best provider rank (0 means unknown and comes last), then the larger
+    market cap, then the smaller fact id. ``start`` and ``end`` are date keys; they select rows
+    and change no value. Facts are reduced to one row per date and category before any join.
+    """
+    if end is not None:
+        fact = fact.where(F.col("date_key") <= end)
+    best = F.struct(F.col("market_cap_rank") == 0, "market_cap_rank", -F.col("market_cap"), "fact_id")
+    groups = fact.groupBy("date_key", "category_key").agg(
+        F.count(F.lit(1)).alias("assets"),
+        F.sum("market_cap").alias("market_cap"),
+        F.sum("total_volume").alias("total_volume"),
+        F.min_by("crypto_key", best).alias("crypto_key"),
+    )
+    # One row per loaded date; the window runs over dates, not over facts.
+    days = groups.groupBy("date_key").agg(F.sum("market_cap").alias("day_cap"))
+    days = days.withColumn("date_before", F.lag("date_key").over(Window.orderBy("date_key")))
+    before = groups.select(F.col("date_key").alias("date_before"), "category_key", F.col("market_cap").alias("cap_before"))
+    report = groups.join(broadcast_days(days), "date_key").join(before, ["date_before", "category_key"], "left")
+    if start is not None:
+        report = report.where(F.col("date_key") >= start)
+    named = report.join(assets.select("crypto_key", F.col("name").alias("leader")), "crypto_key", "left")
+    named = named.join(broadcast_days(calendar.select("date_key", "full_date")), "date_key", "left")
+    named = named.join(F.broadcast(categories.select("category_key", "category_name")), "category_key", "left")
+    return named.select(
+        "date_key",
+        "category_key",
+        "full_date",
+        "category_name",
+        "assets",
+        "market_cap",
+        "total_volume",
+        F.when(F.col("day_cap") != 0, F.col("market_cap") / F.col("day_cap")).alias("share_of_day"),
+        F.when(F.col("cap_before") != 0, 100 * (F.col("market_cap") / F.col("cap_before") - 1)).alias("change_pct"),
+        "leader",
+    )

@@ -100,9 +100,18 @@ def fact_rows(silver: DataFrame, dim_crypto_df: DataFrame) -> DataFrame:
     )
 
 
-def fact_prices(silver: DataFrame, dim_crypto_df: DataFrame) -> DataFrame:
-    """The Gold fact per run_date: rows with an asset key, measures as in Silver."""
-    rows = fact_rows(silver, dim_crypto_df).where(F.col("crypto_key").isNotNull())
+def fact_prices(silver: DataFrame, dim_crypto_df: DataFrame, strict: bool = False) -> DataFrame:
+    """The Gold fact per run_date: rows with an asset key, measures as in Silver.
+
+    With ``strict``, a row that lacks its asset or date key fails the job and names its batch,
+    inside the scan itself; ``fact_resolve_keys`` and ``gold_integrity`` count such rows.
+    """
+    rows = fact_rows(silver, dim_crypto_df)
+    if strict:
+        lost = F.concat(F.lit("a fact has no asset or date key in the batch of "), F.col("run_date").cast("string"))
+        keys = {key: F.coalesce(F.col(key), F.raise_error(lost).cast("bigint")) for key in ("crypto_key", "date_key")}
+        rows = rows.withColumns(keys)
+    rows = rows.where(F.col("crypto_key").isNotNull())
     return rows.select("run_date", *schemas.FACT_COLUMNS)
 
 

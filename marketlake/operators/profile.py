@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import math
+import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import in_order
-
 SILVER_PROFILE_COLUMNS = [
     "coin_id",
     "symbol",
@@ -63,12 +63,53 @@ def _interpolate(found: dict[int, float], n: int, probs: Sequence[float]) -> lis
     return out
 
 
-def quantile_summary(values: DataFrame, col: str, probs: Sequence[float] = QUARTILES) -> tuple[dict, list[float | None]]:
+def _inside(low: float | None, high: float | None) -> Column:
+    """Whether a value lies between two others, both excluded; None is no limit."""
+    inside = F.lit(True)
+    if low is not None:
+        inside = inside & (F.col("v") > low)
+    return inside if high is None else inside & (F.col("v") < high)
+
+
+def _narrowed(values: DataFrame, ranges: dict[int, tuple], accuracy: int = 1000) -> tuple[dict[int, float], dict[int, tuple]]:
+    """Values of the ranks that are settled, and smaller ranges ``(low, high, below, inside)`` for the others.
+
+    Two scans with one small aggregate each: a sketch of every range proposes a lower and an
+    upper value close to the rank, and counting tells exactly on which side of them it lies.
+    """
+    sketches = []
+    for rank, (low, high, below, inside) in ranges.items():
+        share, margin = (rank - below) / inside, 2 / accuracy
+        limits = [max(share - margin, 0.0), min(share + margin, 1.0)]
+        sketches.append(F.percentile_approx(F.when(_inside(low, high), F.col("v")), limits, accuracy).alias(f"q{rank}"))
+    limits = values.agg(*sketches).first()
+    counts = []
+    for rank in ranges:
+        low, high = limits[f"q{rank}"]
+        counts += [F.count_if(F.col("v") < low), F.count_if(F.col("v") <= low), F.count_if(F.col("v") < high), F.count_if(F.col("v") <= high)]
+    counted, settled, narrower = list(values.agg(*counts).first()), {}, {}
+    for k, (rank, (low, high, below, inside)) in enumerate(ranges.items()):
+        new_low, new_high = limits[f"q{rank}"]
+        to_low, with_low, to_high, with_high = counted[4 * k : 4 * k + 4]
+        if to_low <= rank < with_low:
+            settled[rank] = new_low
+        elif to_high <= rank < with_high:
+            settled[rank] = new_high
+        elif rank < to_low:
+            narrower[rank] = (low, new_low, below, to_low - below)
+        elif rank >= with_high:
+            narrower[rank] = (new_high, high, with_high, below + inside - with_high)
+        else:
+            narrower[rank] = (new_low, new_high, with_low, to_high - with_low)
+    return settled, narrower
+
+
+def quantile_summary(values: DataFrame, col: str, probs: Sequence[float] = QUARTILES, most: int = 50_000) -> tuple[dict, list[float | None]]:
     """Count, mean, sample deviation, min, max and exact interpolated quantiles at ``p * (n - 1)``.
 
-    The values are sorted in ranges and numbered; only the two rows around each quantile
-    reach the driver, however many rows there are. A random second key splits runs of one
-    value over several ranges.
+    The ranks around each quantile are found by counting in ever narrower value ranges. Only
+    when a range holds at most ``most`` rows are its values counted one by one; the rows are
+    never sorted or written out.
     """
     v = values.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
     stats = v.agg(
@@ -82,8 +123,22 @@ def quantile_summary(values: DataFrame, col: str, probs: Sequence[float] = QUART
     if n == 0:
         return stats, [None for _ in probs]
     ranks = sorted({r for p in probs for r in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))})
-    placed = in_order(v.withColumn("_tie", F.rand(7)), [F.col("v"), F.col("_tie")], "n")
-    found = {row["n"] - 1: row["v"] for row in placed.where(F.col("n").isin([r + 1 for r in ranks])).select("n", "v").collect()}
+    found: dict[int, float] = {}
+    ranges = {rank: (None, None, 0, n) for rank in ranks}
+    while wide := {rank: r for rank, r in ranges.items() if r[3] > most}:
+        settled, narrower = _narrowed(v, wide)
+        found |= settled
+        ranges = {rank: narrower.get(rank, r) for rank, r in ranges.items() if rank not in settled}
+    if ranges:
+        near = functools.reduce(operator.or_, [_inside(low, high) for low, high in {r[:2] for r in ranges.values()}])
+        counted = sorted(v.where(near).groupBy("v").count().collect())
+        for rank, (low, high, below, _) in ranges.items():
+            for value, copies in counted:
+                if (low is None or value > low) and (high is None or value < high):
+                    below += copies
+                    if below > rank:
+                        found[rank] = value
+                        break
     return stats, _interpolate(found, n, probs)
 
 

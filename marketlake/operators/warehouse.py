@@ -102,26 +102,35 @@ def skip_loaded_dates(incoming: DataFrame, target: DataFrame, match: Sequence[st
     )
 
 
+def rekeyed(incoming: DataFrame, assets: DataFrame) -> DataFrame:
+    """Incoming facts with the warehouse's key of their ``coin_id`` instead of their batch's own."""
+    keys = assets.select("coin_id", F.col("crypto_key").alias("_wkey"))
+    rows = incoming.join(keys, "coin_id").withColumn("crypto_key", F.col("_wkey"))
+    return rows.withColumn("fact_id", fact_id("_wkey", "date_key")).drop("_wkey")
+
+
 def facts_to_load(incoming: DataFrame, target: DataFrame, match: Sequence[str] = ("date_key",)) -> DataFrame:
-    """Incoming facts that survive the skip (see :func:`skip_loaded_dates`) and the earliest-run_date rule."""
-    fresh = incoming.join(_held(target, match), list(match), "left_anti")
-    earliest = fresh.groupBy("date_key").agg(F.min("run_date").alias("run_date"))
-    return fresh.join(broadcast_days(earliest), ["date_key", "run_date"], "left_semi")
+    """Incoming facts that the target doesn't hold (see :func:`skip_loaded_dates`), of the earliest run only.
 
+    For each combination of the ``match`` values, only facts of the earliest run date that
+    carries it are kept. Matching by ``crypto_key`` needs keys of the target: see :func:`rekeyed`.
+    """
+    match = list(match)
+    fresh = incoming.join(_held(target, match), match, "left_anti")
+    earliest = fresh.groupBy(*match).agg(F.min("run_date").alias("run_date"))
+    return fresh.join(broadcast_days(earliest) if match == ["date_key"] else earliest, [*match, "run_date"], "left_semi")
 
-def facts_to_append(incoming: DataFrame, target: DataFrame, assets: DataFrame | None = None) -> DataFrame:
+
+def facts_to_append(
+    incoming: DataFrame, target: DataFrame, assets: DataFrame | None = None, match: Sequence[str] = ("date_key",)
+) -> DataFrame:
     """The fact rows a load appends, with their source run_date, imputed.
 
     ``incoming`` carries run_date and coin_id next to the fact columns. With ``assets``
-    (the merged warehouse asset dimension) facts are re-keyed through coin_id and their
-    fact_id recomputed; without it they keep their batch-local keys.
+    (the merged warehouse asset dimension) facts are re-keyed through coin_id first, so that
+    ``match`` compares like with like; without it they keep their batch-local keys.
     """
-    rows = facts_to_load(incoming, target)
-    if assets is not None:
-        keys = assets.select("coin_id", F.col("crypto_key").alias("_wkey"))
-        rows = rows.join(keys, "coin_id").withColumn("crypto_key", F.col("_wkey")).withColumn(
-            "fact_id", fact_id("_wkey", "date_key")
-        )
+    rows = facts_to_load(rekeyed(incoming, assets) if assets is not None else incoming, target, match)
     return fact_impute(rows.select("run_date", *schemas.FACT_COLUMNS))
 
 

@@ -8,6 +8,7 @@ cut from their lineage with ``checkpoint()`` into the session's shared checkpoin
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -262,10 +263,12 @@ def run_load(
     dates: list[dt.date],
     stable_keys: bool = True,
     initial: dict[str, DataFrame] | None = None,
+    require_facts: bool = True,
 ) -> LoadRun:
     """Load the given Gold batches into the warehouse, creating its tables if absent.
 
-    Fails, after the write, when a loaded run date has no fact of its own day.
+    Fails, after the write, when a loaded run date has no fact of its own day. Without
+    ``require_facts`` the post-load report only says so, for callers that pass it on.
     """
     warehouse.create(initial)
     if not dates:
@@ -280,12 +283,30 @@ def run_load(
     dim_crypto_src = lake.read_gold(spark, gold_root, "dim_crypto", dates, require=False)
     dim_date_src = lake.read_gold(spark, gold_root, "dim_date", dates, require=False)
     run = load_frames(warehouse, dim_crypto_src, dim_date_src, fact_src, stable_keys)
-    empty = [str(r["run_date"]) for r in run.post_load.where(~F.col("ok")).select("run_date").orderBy("run_date").collect()]
+    failed = run.post_load.where(~F.col("ok")).select("run_date").orderBy("run_date")
+    empty = [str(r["run_date"]) for r in failed.collect()] if require_facts else []
     if empty:
         raise ValueError(f"the warehouse holds no facts dated on the loaded run dates {', '.join(empty)}")
     return run
 
 
+def recover_late_facts(
+    spark: SparkSession, warehouse: Warehouse, gold_root: str, dates: list[dt.date], match: Sequence[str] = ("crypto_key", "date_key")
+) -> DataFrame:
+    """Append the facts that the load's skip by date left out; returns them.
+
+    Late rows of a date that the warehouse held before are lost to the load, whatever asset
+    they are of. Here a fact is a duplicate only if the warehouse has all its values of
+    ``match``. Existing facts never change, and a second run appends nothing.
+    """
+    facts = lake.read_gold(spark, gold_root, "fact_crypto_prices", dates)
+    incoming = incoming_facts(facts, lake.read_gold(spark, gold_root, "dim_crypto", dates, require=False))
+    held = warehouse.read("fact_crypto_prices")
+    late = wh_ops.facts_to_append(incoming, held, warehouse.read("dim_crypto"), match).select(*schemas.FACT_COLUMNS).checkpoint()
+    warehouse.insert("fact_crypto_prices", late)
+    return late
+
+
 def reload_dates(spark: SparkSession, warehouse: Warehouse, gold_root: str, date_keys: set[int]) -> None:
     """Replace the warehouse facts of the given dates by those that all Gold batches now give them.
 
@@ -293,7 +314,9 @@ def reload_dates(spark: SparkSession, warehouse: Warehouse, gold_root: str, date
     """
     fact = "fact_crypto_prices"
     keys = sorted(date_keys)
-    facts = lake.read_gold(spark, gold_root, fact).where(F.col("date_key").isin(keys))
+    # Gold's small calendar tells which run dates carry a date, so only their folders are read.
+    days = lake.read_gold(spark, gold_root, "dim_date").where(F.col("date_key").isin(keys)).select("run_date").distinct().collect()
+    facts = lake.read_gold(spark, gold_root, fact, [r["run_date"] for r in days], require=False).where(F.col("date_key").isin(keys))
     carried = facts.groupBy("date_key").agg(F.collect_set("run_date").alias("run_dates")).collect()
     if carried:
         run_dates = sorted({d for row in carried for d in row["run_dates"]})
@@ -356,7 +379,7 @@ def backfill(
                 accepted = sorted(lake.stored_dates(spark, f"{gold_root}/{fact}", lake.GOLD_READ_SCHEMAS[fact]) & set(present))
             warehouse.create(initial)
             if accepted:
-                load_run = run_load(spark, warehouse, gold_root, accepted, stable_keys, initial)
+                load_run = run_load(spark, warehouse, gold_root, accepted, stable_keys, initial, require_facts=False)
     facts = warehouse.read("fact_crypto_prices") if warehouse.exists("fact_crypto_prices") else None
     return _backfill_report(spark, coverage, accepted or [], rejected, silver_rows, facts, "load" in steps, load_run)
 

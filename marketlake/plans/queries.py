@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from .. import schemas, seeds
 from ..operators import dashboard as dash
 from ..operators import gold as gold_ops
+from ..operators import history, lineage
 from ..operators import profile as prof
 from ..operators import silver as silver_ops
 from ..operators import warehouse as wh_ops
@@ -183,6 +184,28 @@ def price_describe_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.price_describe_approx(_silver(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- Asset histories
+
+
+def asset_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.asset_versions(_silver(spark, tables_dir))
+
+
+def asset_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.asset_performance(_silver(spark, tables_dir))
+
+
+def price_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.price_panel(_silver(spark, tables_dir))
+
+
+def market_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A daily index of the market and of each category that listings and missed days don't move."""
+    silver = _silver(spark, tables_dir)
+    categories = gold_ops.seed_lookup(silver.select("coin_id").distinct(), _mapping(spark, tables_dir))
+    return history.market_index(history.price_panel(silver), categories)
+
+
 # ---------------------------------------------------------------- Gold
 
 
@@ -218,7 +241,7 @@ def surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver, dim = _gold(spark, tables_dir)
-    return gold_ops.fact_prices(silver, dim)
+    return gold_ops.fact_prices(silver, dim, strict=True)
 
 
 def fact_resolve_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,10 +387,33 @@ def load_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     root, wh = _new_warehouse(spark, "validate")
     run = pipeline.run_silver(spark, pages, raw, f"{root}/silver", f"{root}/quarantine")
     g = pipeline.run_gold(spark, f"{root}/silver", f"{root}/gold", run.accepted, _mapping(spark, tables_dir))
-    load = pipeline.run_load(spark, wh, f"{root}/gold", g.accepted, True, _initial(spark, tables_dir))
+    load = pipeline.run_load(spark, wh, f"{root}/gold", g.accepted, True, _initial(spark, tables_dir), require_facts=False)
     return load.post_load
 
 
+def late_fact_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After the load: append the facts that its skip by date lost, and return them."""
+    pages, raw = _raw(spark, tables_dir)
+    root, wh = _new_warehouse(spark, "late")
+    run = pipeline.run_silver(spark, pages, raw, f"{root}/silver", f"{root}/quarantine")
+    g = pipeline.run_gold(spark, f"{root}/silver", f"{root}/gold", run.accepted, _mapping(spark, tables_dir))
+    pipeline.run_load(spark, wh, f"{root}/gold", g.accepted, True, _initial(spark, tables_dir), require_facts=False)
+    if not g.accepted:
+        return wh.read("fact_crypto_prices").limit(0)
+    return pipeline.recover_late_facts(spark, wh, f"{root}/gold", g.accepted)
+
+
+def record_lineage(spark: SparkSession, tables_dir: str, run_dates: list[dt.date] | None = None) -> DataFrame:
+    """What became of every landed raw record, and which warehouse fact holds it."""
+    pages, raw, report = _report(spark, tables_dir)
+    report = report.checkpoint()  # read twice below
+    silver = pipeline.silver_frame(raw, pipeline.accepted_list(report)[0])
+    dim = gold_ops.dim_crypto(silver, _mapping(spark, tables_dir))
+    assets = wh_ops.merge_dim_crypto(dim, feed_src.read_table(spark, tables_dir, "loaded_assets"))
+    loaded = feed_src.read_table(spark, tables_dir, "loaded_prices")
+    return lineage.record_lineage(feed_src.read_feed(spark, tables_dir), pages, report, loaded, assets, run_dates)
+
+
 def market_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole pipeline over the feed's range, one outcome row per date."""
     pages, raw = _raw(spark, tables_dir, RANGE_START, RANGE_END)
@@ -466,6 +512,12 @@ def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dash.daily_returns(t["fact"], t["assets"])
 
 
+def daily_market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The market on each loaded date by category."""
+    t = _warehouse_tables(spark, tables_dir)
+    return dash.daily_market_report(t["fact"], t["assets"], t["calendar"], t["categories"])
+
+
 def market_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _warehouse_tables(spark, tables_dir)
     return dash.market_dashboard(t["fact"], t["assets"], t["calendar"], t["categories"], t["platforms"])
@@ -479,9 +531,9 @@ def asset_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- Streaming
 
 
-def _landing(tables_dir: str) -> str:
-    """The landing zone the page stream reads: the page table, one file or a folder of files."""
-    return f"{tables_dir.rstrip('/')}::market_pages.parquet"
+def _landing(tables_dir: str, name: str = "market_pages") -> str:
+    """The landing zone that a stream reads: a table of one file or a folder of files."""
+    return f"{tables_dir.rstrip('/')}::{name}.parquet"
 
 
 def stream_bronze_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -518,3 +570,15 @@ def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_incremental_ingest(spark, _landing(tables_dir), records, paths, wh, _mapping(spark, tables_dir), initial, 1)
     wh.create(initial)
     return wh.read("fact_crypto_prices")
+
+
+def stream_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream every page delivery; per run date, how many took their slot and how many came too late."""
+    from ..streaming.deliveries import DELIVERIES, delivery_report, run_delivery_counts
+    from ..streaming.landing import page_stream
+
+    prepare(spark)
+    root = new_run_folder(spark, "deliveries")
+    deliveries = page_stream(spark, _landing(tables_dir, "page_deliveries"), schema=DELIVERIES)
+    run_delivery_counts(spark, deliveries, feed_src.read_table(spark, tables_dir, "market_pages"), root)
+    return delivery_report(spark, root)

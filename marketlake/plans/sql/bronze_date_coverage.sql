@@ -1,15 +1,5 @@
-WITH counted AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT p.*, coalesce(p.page_offset, 0) AS off,
-           row_number() OVER (PARTITION BY p.run_date, coalesce(p.page_offset, 0)
-                              ORDER BY TRY_CAST(p.collected_at AS TIMESTAMPTZ) DESC NULLS LAST, p.page_id DESC) AS rn
-    FROM market_pages p) WHERE rn = 1
-),
-raw AS (
-  SELECT c.run_date, CAST(c.off + r.idx AS BIGINT) AS pos, r.page_id,
-         r.id, r.symbol, r.name, r.current_price, r.market_cap, r.market_cap_rank, r.total_volume, r.high_24h, r.low_24h, r.price_change_24h, r.price_change_percentage_24h, r.last_updated, r.absent_keys
-  FROM market_records r JOIN counted c ON r.page_id = c.page_id
-),
+-- continues market_steps.sql
+,
 days AS (SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2025-06-30', INTERVAL 1 DAY)) AS DATE) AS run_date),
 pc AS (SELECT run_date, count(*) AS pages FROM counted GROUP BY run_date),
 rc AS (SELECT run_date, count(*) AS records FROM raw GROUP BY run_date)

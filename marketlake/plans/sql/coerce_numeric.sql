@@ -1,29 +1,2 @@
-WITH counted AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT p.*, coalesce(p.page_offset, 0) AS off,
-           row_number() OVER (PARTITION BY p.run_date, coalesce(p.page_offset, 0)
-                              ORDER BY TRY_CAST(p.collected_at AS TIMESTAMPTZ) DESC NULLS LAST, p.page_id DESC) AS rn
-    FROM market_pages p) WHERE rn = 1
-),
-raw AS (
-  SELECT c.run_date, CAST(c.off + r.idx AS BIGINT) AS pos, r.page_id,
-         r.id, r.symbol, r.name, r.current_price, r.market_cap, r.market_cap_rank, r.total_volume, r.high_24h, r.low_24h, r.price_change_24h, r.price_change_percentage_24h, r.last_updated, r.absent_keys
-  FROM market_records r JOIN counted c ON r.page_id = c.page_id
-),
-parsed AS (
-  SELECT raw.*,
-         CASE WHEN regexp_full_match(current_price, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|-?Infinity') THEN TRY_CAST(current_price AS DOUBLE) END AS p_current_price,
-         CASE WHEN regexp_full_match(market_cap, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|-?Infinity') THEN TRY_CAST(market_cap AS DOUBLE) END AS p_market_cap,
-         CASE WHEN regexp_full_match(market_cap_rank, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|-?Infinity') THEN TRY_CAST(market_cap_rank AS DOUBLE) END AS p_market_cap_rank,
-         CASE WHEN regexp_full_match(total_volume, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|-?Infinity') THEN TRY_CAST(total_volume AS DOUBLE) END AS p_total_volume,
-         CASE WHEN regexp_full_match(high_24h, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|-?Infinity') THEN TRY_CAST(high_24h AS DOUBLE) END AS p_high_24h,
-         CASE WHEN regexp_full_match(low_24h, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|-?Infinity') THEN TRY_CAST(low_24h AS DOUBLE) END AS p_low_24h,
-         CASE WHEN regexp_full_match(price_change_24h, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|-?Infinity') THEN TRY_CAST(price_change_24h AS DOUBLE) END AS p_price_change_24h,
-         CASE WHEN regexp_full_match(price_change_percentage_24h, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|-?Infinity') THEN TRY_CAST(price_change_percentage_24h AS DOUBLE) END AS p_price_change_pct_24h,
-         CASE WHEN regexp_full_match(last_updated, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?(?:Z|[+-][0-9]{2}:[0-9]{2})') THEN TRY_CAST(last_updated AS TIMESTAMPTZ) END AS p_ts
-  FROM raw
-),
-flagged AS (
-  SELECT *, (id IS NOT NULL AND p_current_price IS NOT NULL AND p_market_cap IS NOT NULL) AS kept FROM parsed
-)
+-- continues market_steps.sql
 SELECT run_date, pos, id AS coin_id, p_current_price AS current_price, p_market_cap AS market_cap, p_market_cap_rank AS market_cap_rank, p_total_volume AS total_volume, p_high_24h AS high_24h, p_low_24h AS low_24h, p_price_change_24h AS price_change_24h, p_price_change_pct_24h AS price_change_pct_24h FROM parsed

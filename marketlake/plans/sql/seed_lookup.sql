@@ -1,15 +1,4 @@
-WITH counted AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT p.*, coalesce(p.page_offset, 0) AS off,
-           row_number() OVER (PARTITION BY p.run_date, coalesce(p.page_offset, 0)
-                              ORDER BY TRY_CAST(p.collected_at AS TIMESTAMPTZ) DESC NULLS LAST, p.page_id DESC) AS rn
-    FROM market_pages p) WHERE rn = 1
-),
-raw AS (
-  SELECT c.run_date, CAST(c.off + r.idx AS BIGINT) AS pos, r.page_id,
-         r.id, r.symbol, r.name, r.current_price, r.market_cap, r.market_cap_rank, r.total_volume, r.high_24h, r.low_24h, r.price_change_24h, r.price_change_percentage_24h, r.last_updated, r.absent_keys
-  FROM market_records r JOIN counted c ON r.page_id = c.page_id
-)
+-- continues market_steps.sql
 SELECT i.coin_id, CAST(coalesce(m.category_key, 8) AS BIGINT) AS category_key, CAST(coalesce(m.platform_key, 9) AS BIGINT) AS platform_key,
        m.coin_id IS NOT NULL AS mapped
 FROM (SELECT DISTINCT id AS coin_id FROM raw WHERE id IS NOT NULL) i LEFT JOIN asset_mapping m ON i.coin_id = m.coin_id

@@ -18,6 +18,7 @@ TABLES = [
     "loaded_calendar",
     "loaded_categories",
     "loaded_platforms",
+    "page_deliveries",
 ]
 
 
