@@ -23,7 +23,7 @@ def rates(docs: DataFrame, weights: dict[str, float] | None = None, evenness: fl
 
     Without `weights`, the shares are the natural ones raised to the power 1 - `evenness` and
     scaled to one: 0 keeps the corpus as it is, 1 makes all sources equal. The corpus keeps
-    its size. Sources missing from `weights` get no share. A null source is a source.
+    its size. Sources missing from `weights` get no share. A null source counts as the empty one.
     """
     sizes = docs.groupBy(F.coalesce("source", F.lit("")).alias("source")).agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 1).alias("chars"))
     if weights is None:
@@ -52,7 +52,8 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, evenness: floa
     table = written(table.select("_source", "_draws", below.alias("_below")), "repetition")
     identity = F.xxhash64(F.col("doc_id"), F.col("text"), F.lit(seed))
     copies = F.expr("aggregate(sequence(1, _draws), 0, (n, d) -> n + size(filter(_below, p -> (xxhash64(_identity, d) & 9007199254740991) / 9007199254740992D >= p)))")
-    drawn = docs.withColumn("_source", F.coalesce("source", F.lit(""))).join(table, "_source").withColumn("_identity", identity).withColumn("_copies", copies)
+    rows = docs.select(F.struct("*").alias("_row"), F.coalesce("source", F.lit("")).alias("_source"), identity.alias("_identity"))  # whole, so that no name can clash
+    drawn = rows.join(table, "_source").withColumn("_copies", copies)
     copied = drawn.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     placed = copied.withColumn("_place", F.xxhash64("_identity", "_copy", F.lit(seed + 1)))
-    return placed.repartition("_place").sortWithinPartitions("_place").select(*docs.columns)
+    return placed.repartition("_place").sortWithinPartitions("_place").select("_row.*")

@@ -134,7 +134,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, trees: i
     other documents at `threshold` or more, exact copies included; `copies` counts the
     documents with the same words, itself included. Case and punctuation do not count. A text
     of fewer than `size` words is one run of words. Texts without a word (nulls are empty
-    texts) link only with equal ones. Rows that repeat an id are documents of their own. Only
+    texts) link only with equal ones. Rows that repeat an id, or have none, are documents of their own. Only
     `doc_id` and `text` are read. `recall` is the chance at which the least
     similar pair found (without any, one at `threshold`) must be found.
     """
@@ -151,7 +151,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, trees: i
             same = near.groupBy("component").count().join(groups.groupBy("component").count(), ["component", "count"]).select("component")
             grown, kept = near.join(same, "component", "left_anti"), found.join(near.join(same, "component", "left_semi").select("key"), "key", "left_semi")
         members = grown.join(texts.select("key", "rep", "copies"), "key")
-        read = docs.select(F.col("doc_id").alias("rep"), "text").join(members, "rep").drop("rep")
+        read = docs.select(F.col("doc_id").alias("id"), "text").join(members, F.col("id").eqNullSafe(F.col("rep"))).drop("id", "rep")
         cells = dealt(_word_sets(read, size), "component", "key", BLOCK)
         compared = each_place(cells, _comparer(threshold), "key bigint, root bigint, links bigint, least double")
         found, groups = written(compared if groups is None else compared.unionByName(kept), "links"), near

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import alignment, histogram_packing, html, language, mixing, near_copies, near_vectors, packing, quality, term_fingerprints, tokens, toxicity, training
+from marketlake.llm import alignment, histogram_packing, html, language, mixing, near_copies, near_vectors, packing, quality, tokens, toxicity, training
 
 SEQUENCE_TOKENS = 2048
 
@@ -67,49 +67,6 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.evidence")
 
 
-def with_next(docs: DataFrame, columns: list[str], rows: int = 1000) -> DataFrame:
-    """Add `next_<column>` from the document with the next higher id; after the last comes the first.
-
-    The ids are cut into ranges of about `rows` documents (at most 1,000 ranges), which are
-    sorted apart. The first document of each range is also sent to the range before it.
-    """
-    n = docs.count()
-    ranges = min(max(n // rows, 1), 1000)
-    cuts = docs.agg(F.percentile_approx("doc_id", [k / ranges for k in range(1, ranges)] or [0.5], 10_000)).first()[0] or []
-    cuts = sorted(set(cuts)) if ranges > 1 else []
-    own = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col("doc_id"))) if cuts else F.lit(0)
-    ranged = docs.select("doc_id", *columns, F.coalesce(own, F.lit(0)).alias("_range"))
-    firsts = [tuple(row) for row in ranged.groupBy("_range").agg(F.min("doc_id")).orderBy("_range").collect()]
-    before = [(first, firsts[k - 1][0], k == 0) for k, (_, first) in enumerate(firsts) if first is not None]
-    heads = docs.sparkSession.createDataFrame(before, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, _before int, _wraps boolean")
-    sent = F.array(F.struct(F.col("_range"), F.lit(0).alias("_extra")), F.struct(F.col("_before").alias("_range"), F.when(F.col("_wraps"), 2).otherwise(1).alias("_extra")))
-    placed = ranged.join(F.broadcast(heads), "doc_id", "left").withColumn("_to", F.explode(F.when(F.col("_before").isNull(), F.slice(sent, 1, 1)).otherwise(sent)))
-    order = Window.partitionBy("_to._range").orderBy("_to._extra", "doc_id")
-    return placed.select("*", *(F.lead(c).over(order).alias(f"next_{c}") for c in columns)).where("_to._extra = 0").select("doc_id", *columns, *(f"next_{c}" for c in columns))
-
-
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of all texts, and how far they change when half of a text is replaced.
-
-    The edited text ends in the beginning of the next document instead of its own second half.
-    """
-    docs = table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    chosen = term_fingerprints.lexicon(docs)
-    both = with_next(docs.withColumn("print", term_fingerprints.fingerprint(F.col("text"), chosen)), ["text", "print"])
-    cut = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 2) as int))"), F.substring("next_text", F.lit(1), cut))
-    changed = both.withColumn("edited", edited).withColumn("edited_print", term_fingerprints.fingerprint(F.col("edited"), chosen))
-    return changed.select(
-        "doc_id",
-        F.length("text").cast("bigint").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        term_fingerprints.as_text(F.col("print")).alias("fingerprint"),
-        term_fingerprints.as_text(F.col("edited_print")).alias("edited_fingerprint"),
-        term_fingerprints.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
-        term_fingerprints.likeness(F.col("print"), F.col("next_print")).alias("near_next"),
-    )
-
-
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents share at least 0.8 of their runs of five words, and in which groups?"""
     return near_copies.near_copies(table(spark, tables_dir, "documents"))

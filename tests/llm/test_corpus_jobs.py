@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 import pytest
-from marketlake.llm import html, language, mixing, near_copies, near_vectors, packing, quality, queries, term_fingerprints, tokens, toxicity
+from marketlake.llm import html, language, mixing, near_copies, near_vectors, packing, quality, term_fingerprints, tokens, toxicity
 from marketlake.llm.components import components
 from pyspark.sql import functions as F
 
@@ -244,14 +244,11 @@ def test_fingerprints(spark):
     docs = documents(spark, texts)
     chosen = term_fingerprints.lexicon(docs, 0.01, 0.9)
     own = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("print", term_fingerprints.fingerprint(F.col("text"), chosen))
-    rows = queries.with_next(own, ["text", "print"], rows=7).withColumn("near", term_fingerprints.likeness(F.col("print"), F.col("next_print"))).collect()
+    rows = own.collect()
     by_text = {}
     for r in rows:
         by_text.setdefault(r["text"], set()).add(tuple(r["print"]))
     assert all(len(prints) == 1 for prints in by_text.values()) and len(by_text) == 52
-    ordered = [text or "" for _, text in texts]
-    assert [r["next_text"] for r in sorted(rows, key=lambda r: r["doc_id"])] == ordered[1:] + ordered[:1]
-    assert all(0 <= r["near"] <= 1 for r in rows) and {r["near"] for r in rows if r["doc_id"] == 200} == {1.0}
 
 
 def test_fingerprints_of_a_large_group_of_near_copies_are_alike(spark):
@@ -268,13 +265,29 @@ def test_fingerprints_of_a_large_group_of_near_copies_are_alike(spark):
     assert sum(a == b for a, b in zip(one, other)) >= 60
 
 
+def test_near_copies_stage_keeps_every_text(spark):
+    import corpus_pipeline
+
+    a, b, c = prose(1), prose(2), prose(3)
+    docs = spark.createDataFrame([(1, a, 7), (1, b, 7), (3, b, 7), (None, c, 7), (None, c, 7), (None, a, 7), (5, None, 7)], "doc_id bigint, text string, kept int")
+    found = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted(str(row.text) for row in found) == sorted([a, b, c, "None"]) and {row.kept for row in found} == {7}
+
+
+def test_near_copies_without_ids_are_linked(spark):
+    near = prose(1, 90).replace("river", "ocean", 1)
+    found = near_copies.near_copies(spark.createDataFrame([(None, prose(1, 90)), (None, near), (None, prose(2))], "doc_id bigint, text string"))
+    assert sorted(row.n_links for row in found.collect()) == [0, 1, 1]
+
+
 def test_pipeline_on_odd_tables(spark):
     import corpus_pipeline
 
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    odd = docs.unionByName(docs.limit(5)).unionByName(spark.createDataFrame([(None, None, None, None, None)], docs.schema)).withColumn("_score", F.lit(1))
+    odd = docs.unionByName(docs.limit(5)).unionByName(spark.createDataFrame([(None, None, None, None, None)], docs.schema)).withColumns({"_score": F.lit(1), "_draws": F.lit(2)})
     for _, stage in corpus_pipeline.STAGES[:-1]:
         odd = stage(spark, odd, folder)
-        assert odd.columns == [*docs.columns, "_score"]
+        assert odd.columns == [*docs.columns, "_score", "_draws"]
+        assert odd.select("_score", "_draws").distinct().collect() == [(1, 2)]
     assert corpus_pipeline.run(spark, folder).count() > 0
