@@ -17,21 +17,28 @@ from marketlake.llm.tables import written
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are unlikely (below 0.3) to be good text."""
     good = quality.scorer(quality.train(docs, table(spark, sf_dir, "labels")))
-    return docs.withColumn("_score", good("text")).where("_score >= 0.3").select(*docs.columns)
+    return docs.where(good("text") >= 0.3)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any letter: they are in no language."""
     identified = language.identifier(language.train(docs))
-    return docs.withColumn("_found", identified("text")).where(F.col("_found.lang") != language.UNKNOWN).select(*docs.columns)
+    return docs.where(identified("text")["lang"] != language.UNKNOWN)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    dropped = near_copies.near_copies(docs).where("doc_id is not null").groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.count("*").alias("n")).where("doc_id != class_id or n > 1")
-    single = docs.join(dropped.select("doc_id"), "doc_id", "left_anti")
-    repeated = docs.join(dropped.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.select(*docs.columns).unionByName(repeated.select(*docs.columns))
+    """Keep one document of each group of near copies.
+
+    Rows are told apart by id and text together, so null ids and different texts under one id
+    each keep their own fate. Of rows that repeat both, one stays.
+    """
+    row = F.xxhash64(docs["doc_id"], docs["text"])
+    kept = near_copies.near_copies(docs.select(row.alias("doc_id"), "text")).where("doc_id = class_id").groupBy("doc_id").count()
+    kept = written(kept.withColumnRenamed("doc_id", "kept"), "kept")
+    once, more = kept.where("count = 1"), kept.where("count > 1")
+    single = docs.join(once, row == once["kept"], "left_semi")
+    repeated = docs.join(more, row == more["kept"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.unionByName(repeated)
 
 
 def balanced_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
