@@ -1,10 +1,13 @@
 """Main text of web pages, by a wrapper inferred for each host from all of its pages.
 
 A page becomes the sequence of its text slots, each named by the blocks around it, such as
-`body article p`. Runs that repeat fold into groups. The sequences of one host are then aligned
-one after another into a single expression without alternatives: what only some pages have
-becomes an optional group, what some pages have several times becomes a repeated one. Statistics
-over the host's pages tell which slots of the expression hold the article.
+`body +article +p`, where a plus marks a block that opened since the text before. Runs that repeat
+fold into groups. The sequences of one host are then aligned one after another into a single
+expression without alternatives: what only some pages have becomes an optional group, what some
+pages have several times becomes a repeated one. Every page is matched with the expression, which
+tells for each group how much of its text changes from page to page. A page's article is the
+block in which that changing text stands, with all that the block holds. Pages of several
+templates share an expression without harm, as each page only goes by the groups it has.
 """
 
 from __future__ import annotations
@@ -13,7 +16,9 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from html import unescape
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -46,6 +51,7 @@ ASIDE_WORDS = set(
     "respond search share sharing sidebar signup social sponsor sponsored subscribe teaser toolbar topbar widget".split()
 )
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+CONTAINERS = {"html", "body", "div", "section", "center"}
 LONGEST_GROUP = 6
 
 
@@ -61,12 +67,15 @@ def text_slots(page: str) -> list[tuple[str, str]]:
     names: list[str] = []
     labels: list[str] = []
     held: list[str] = []
+    seen = 0  # how many of the open blocks were open at the text before
 
     def flush() -> None:
+        nonlocal seen
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
-            found.append((" ".join(labels), text))
+            found.append((" ".join([*labels[:seen], *("+" + label for label in labels[seen:])]), text))
+            seen = len(labels)
 
     for match in TOKEN.finditer(page):
         name = match[3]
@@ -85,13 +94,13 @@ def text_slots(page: str) -> list[tuple[str, str]]:
             if name in names:
                 at = len(names) - 1 - names[::-1].index(name)
                 del names[at:], labels[at:]
+                seen = min(seen, at)
             continue
         if name == "hr":
             continue
-        if names and name in CLOSED_BY_NEXT and (names[-1] == name or names[-1] == "p"):
-            names.pop(), labels.pop()
-        elif names and names[-1] == "p":  # a paragraph holds no other block
+        if names and (names[-1] == "p" or (name in CLOSED_BY_NEXT and names[-1] == name)):  # a paragraph holds no other block
             names.pop(), labels.pop()
+            seen = min(seen, len(names))
         words = _aside_names(match[4]) if match[4] and name not in AROUND_ALL else ()
         names.append(name)
         labels.append(".".join([name, *sorted(words)]))
@@ -99,9 +108,8 @@ def text_slots(page: str) -> list[tuple[str, str]]:
     return found
 
 
-def fold(slots: list[str]) -> list[list]:
-    """Fold runs that repeat at once into groups: [slots, repeated, optional]."""
-    out: list[list] = []
+def runs(slots: list[str]) -> Iterator[tuple[int, int, int]]:
+    """Start, length of the repeated unit, and end of each run that repeats at once."""
     at = 0
     while at < len(slots):
         for size in range(1, LONGEST_GROUP + 1):
@@ -109,13 +117,16 @@ def fold(slots: list[str]) -> list[list]:
             while slots[end : end + size] == unit:
                 end += size
             if end > at + size:
-                out.append([unit, True, False])
-                at = end
                 break
         else:
-            out.append([[slots[at]], False, False])
-            at += 1
-    return out
+            size, end = 1, at + 1
+        yield at, size, end
+        at = end
+
+
+def fold(slots: list[str]) -> list[list]:
+    """Fold runs that repeat at once into groups: [slots, repeated, optional]."""
+    return [[slots[at : at + size], end > at + size, False] for at, size, end in runs(slots)]
 
 
 def align(one: list[list], other: list[list]) -> list[list]:
@@ -139,57 +150,78 @@ def readable(wrapper: list[list]) -> str:
     return " ".join("(" + ", ".join(slots) + ")" + ("*" if many and maybe else "+" if many else "?" if maybe else "") for slots, many, maybe in wrapper)
 
 
-def _large_blocks(pages: dict[str, tuple[int, int, int]]) -> set[str]:
-    """The paths of blocks around other blocks that hold more than half of the host's text."""
-    sizes: dict[str, int] = {}
-    for slot, (_, _, chars) in pages.items():
-        for end in (match.start() for match in re.finditer(" ", slot)):
-            sizes[slot[:end]] = sizes.get(slot[:end], 0) + chars
-    total = sum(chars for _, _, chars in pages.values())
-    return {path for path, chars in sizes.items() if 2 * chars > total}
+@lru_cache(4096)
+def places(shape: str, wrapper: str) -> list[int]:
+    """The group of the wrapper that each group of a page's shape matches.
 
+    The wrapper holds every group of its pages. One that the alignment passes over, as its
+    order differs, matches the nearest group of the same slots.
+    """
+    keys = [["\n".join(group[0]) for group in json.loads(side)] for side in (shape, wrapper)]
+    out = [-1] * len(keys[0])
+    for a, b, size in SequenceMatcher(None, *keys, autojunk=False).get_matching_blocks():
+        out[a : a + size] = range(b, b + size)
+    for i, key in enumerate(keys[0]):
+        if out[i] < 0:
+            near = out[i - 1] if i else 0
+            out[i] = min((j for j, other in enumerate(keys[1]) if other == key), key=lambda j: abs(j - near))
+    return out
 
-def _beside(slot: str, large: set[str]) -> bool:
+
+def _beside(chain: list[tuple[str, int]], large: set[int]) -> bool:
     """Whether a slot stands in a menu, footer, form, advert, comment or the like.
 
-    The class, id and role of `large` blocks do not count.
+    On a `large` block, a word within a longer name does not count, as in "with-sidebar".
     """
-    inner, path = False, ""
-    for label in slot.split(" "):
-        tag, *words = label.split(".")
-        path = f"{path} {label}".strip()
-        if (words and path not in large) or tag in ASIDE_TAGS or (tag == "header" and not inner):
+    inner = False
+    for label, block in chain:
+        tag, *names = label.split(".")
+        if any("-" not in name or block not in large for name in names) or tag in ASIDE_TAGS or (tag == "header" and not inner):
             return True
         inner = inner or tag in ("article", "main")
     return False
 
 
-def article_slots(wrapper: list[list], pages: dict[str, tuple[int, int, int]]) -> list[str]:
-    """The wrapper's slots that hold the article.
+def article(shape: list[list], weights: list[float]) -> list[list[bool]]:
+    """For each group of a page's shape, which of its slots belong to the article.
 
-    `pages` has for each slot its number of pages, how many of them share its most common text,
-    and its characters. Slots in an article element win over others; without one, the innermost
-    block with most of the text does. A slot with one text on most pages is part of the layout,
-    unless it is the largest.
+    `weights` tells how much changing text each group holds. Article elements win over other
+    blocks. Without one, the article is the innermost block with most of the changing text;
+    the block around a main heading is not left for one inside it.
     """
-    large = _large_blocks(pages)
-    slots = [slot for slot in dict.fromkeys(s for group in wrapper for s in group[0]) if not _beside(slot, large)]
-    inner = [slot for slot in slots if re.search(r"(?:^| )(article|main)(?: |$)", slot)]
-    if not inner and slots:
-        total, block = sum(pages[s][2] for s in slots), ""
-        while True:
-            sizes: dict[str, int] = {}
-            for slot in slots:
-                if slot.startswith(block) and slot != block.strip():
-                    step = block + slot[len(block) :].split(" ")[0] + " "
-                    sizes[step] = sizes.get(step, 0) + pages[slot][2]
-            best = max(sizes, key=lambda s: (sizes[s], s), default="")
-            if not best or sizes[best] < 0.6 * total or re.search(r"\b(p|h\d|li|pre|blockquote|td|dd)\b", best.split(" ")[-2].split(".")[0]):
-                break
-            block = best
-        inner = [slot for slot in slots if (slot + " ").startswith(block)]
-    largest = max(inner, key=lambda s: (pages[s][2], s), default="")
-    return [s for s in inner if s == largest or pages[s][0] < 10 or pages[s][1] <= 0.5 * pages[s][0]]
+    open_blocks: list[tuple[str, int]] = []
+    numbers = count()
+    chains, shares, sizes = [], [], {}
+    for (slots, *_), weight in zip(shape, weights):
+        for slot in slots:
+            labels = slot.split(" ") if slot else []
+            known = sum(label[0] != "+" for label in labels)
+            del open_blocks[known:]
+            open_blocks += [(label[1:], next(numbers)) for label in labels[known:]]
+            chains.append(list(open_blocks))
+            shares.append(weight / len(slots))
+            for _, block in open_blocks:
+                sizes[block] = sizes.get(block, 0.0) + shares[-1]
+    large = {block for block, size in sizes.items() if 2 * size > sum(shares)}
+    rows = [i for i, chain in enumerate(chains) if not _beside(chain, large)]
+    inner = [i for i in rows if any(label.split(".")[0] in ("article", "main") for label, _ in chains[i])]
+    total, depth = sum(shares[i] for i in rows), 0
+    while rows and not inner:
+        inside: dict[tuple[str, int], float] = {}
+        for i in rows:
+            if len(chains[i]) > depth:
+                inside[chains[i][depth]] = inside.get(chains[i][depth], 0.0) + shares[i]
+        best = max(inside, key=lambda block: inside[block], default=None)
+        if best is None or inside[best] < 0.6 * total or best[0].split(".")[0] not in CONTAINERS or any(label.split(".")[0] == "h1" for label, _ in inside):
+            break
+        rows, depth = [i for i in rows if len(chains[i]) > depth and chains[i][depth] == best], depth + 1
+    kept, flags = set(inner or rows), iter(range(len(chains)))
+    return [[next(flags) in kept for _ in slots] for slots, *_ in shape]
+
+
+@lru_cache(4096)
+def _article_of(shape: str, wrapper: str, weights: tuple[float, ...]) -> list[list[bool]]:
+    return article(json.loads(shape), [weights[at] for at in places(shape, wrapper)])
 
 
 def _host(url):
@@ -217,38 +249,40 @@ def _merged(expressions: DataFrame, *by: str) -> DataFrame:
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
-    """Per host: the wrapper of all its pages as `pattern`, and its article `slots`."""
+    """Per host: the `wrapper` of all its pages, and the `weights` of the wrapper's groups.
 
-    @F.arrow_udf("wrapper string, slots array<struct<slot: string, text: bigint, chars: bigint>>")
+    A weight is the length of a group's text on a page, times the share of texts that differ.
+    Pages that repeat another one of their host as a whole count once.
+    """
+    kind = pa.struct([("shape", pa.string()), ("texts", pa.list_(pa.struct([("text", pa.int64()), ("chars", pa.int64())])))])
+
+    @F.arrow_udf("shape string, texts array<struct<text: bigint, chars: bigint>>")
     def folded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             out = []
             for page in batch:
                 blocks = text_slots(page.as_py() or "")
-                texts: dict[str, list[str]] = {}
-                for slot, text in blocks:
-                    texts.setdefault(slot, []).append(text)
-                own = [{"slot": s, "text": hash_of("\n".join(t)), "chars": sum(map(len, t))} for s, t in texts.items()]
-                out.append({"wrapper": json.dumps(fold([slot for slot, _ in blocks])), "slots": own})
-            kind = pa.struct([("wrapper", pa.string()), ("slots", pa.list_(pa.struct([("slot", pa.string()), ("text", pa.int64()), ("chars", pa.int64())])))])
+                slots = [slot for slot, _ in blocks]
+                texts = ["\n".join(text for _, text in blocks[at:end]) for at, _, end in runs(slots)]
+                out.append({"shape": json.dumps(fold(slots)), "texts": [{"text": hash_of(text), "chars": len(text)} for text in texts]})
             yield pa.array(out, kind)
 
-    read = written(pages.select(_host(F.col("url")).alias("host"), folded("html").alias("page")).select("host", "page.*"), "page-slots")
-    distinct = read.groupBy("host", "wrapper").agg(F.count("*").alias("n")).withColumn("part", F.pmod(F.xxhash64("wrapper"), F.lit(16)))
-    aligned = _merged(_merged(distinct, "host", "part"), "host")
-    texts = read.select("host", F.explode("slots").alias("s")).groupBy("host", "s.slot", "s.text").agg(F.count("*").alias("n"), F.sum("s.chars").alias("chars"))
-    slots = texts.groupBy("host", "slot").agg(F.sum("n").alias("pages"), F.max("n").alias("same"), F.sum("chars").alias("chars"))
-    known = aligned.join(slots.groupBy("host").agg(F.collect_list(F.struct("slot", "pages", "same", "chars")).alias("known")), "host", "left")
-
-    @F.arrow_udf("pattern string, slots array<string>")
-    def chosen(wrapper: pa.Array, known: pa.Array) -> pa.Array:
-        out = []
-        for own, rows in zip(wrapper.to_pylist(), known.to_pylist()):
-            groups = json.loads(own)
-            out.append({"pattern": readable(groups), "slots": article_slots(groups, {r["slot"]: (r["pages"], r["same"], r["chars"]) for r in rows or []})})
-        return pa.array(out, pa.struct([("pattern", pa.string()), ("slots", pa.list_(pa.string()))]))
+    @F.arrow_udf("array<int>")
+    def placed(shapes: pa.Array, wrappers: pa.Array) -> pa.Array:
+        return pa.array([places(*pair) for pair in zip(shapes.to_pylist(), wrappers.to_pylist())], pa.list_(pa.int32()))
 
-    return written(known.select("host", chosen("wrapper", "known").alias("w")).select("host", "w.*"), "wrappers")
+    read = pages.select(_host(F.col("url")).alias("host"), folded("html").alias("page")).select("host", "page.*")
+    read = written(read.withColumn("page", F.xxhash64("shape", "texts")).dropDuplicates(["host", "page"]), "page-slots")
+    shapes = read.select("host", F.col("shape").alias("wrapper")).distinct()
+    parts = shapes.groupBy("host").agg(F.ceil(F.sqrt(F.count("*"))).alias("parts"))
+    dealt = shapes.join(parts, "host").withColumn("part", F.pmod(F.xxhash64("wrapper"), "parts"))
+    aligned = written(_merged(_merged(dealt, "host", "part"), "host"), "wrappers")
+    groups = read.join(aligned, "host").select("host", F.explode(F.arrays_zip(placed("shape", "wrapper").alias("at"), "texts")).alias("g"))
+    texts = groups.groupBy("host", F.col("g.at").alias("at"), F.col("g.texts.text").alias("text")).agg(F.count("*").alias("n"), F.max("g.texts.chars").alias("chars"))
+    weights = texts.groupBy("host", "at").agg((F.sum("chars") / F.sum("n")).alias("weight"))
+    known = weights.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("at", "weight"))).alias("known"))
+    every = F.expr("transform(sequence(0, array_max(map_keys(known))), at -> coalesce(known[at], 0D))")
+    return written(aligned.join(known, "host").select("host", "wrapper", every.alias("weights")), "weights")
 
 
 def hash_of(text: str) -> int:
@@ -261,18 +295,21 @@ def main_text(pages: DataFrame) -> DataFrame:
     """The pages with `text`, their article: its blocks in order, two line feeds between them.
 
     White space in a block becomes one space and character references are decoded. A page
-    without an article, with no markup at all or with a null `html` has an empty text. A page
-    without a URL shares a wrapper with the others without one. An existing `text` is replaced.
+    with no text, or a null `html`, has an empty text. Pages without a URL share a wrapper. An
+    existing `text` is replaced; other columns stay, whatever their names.
     """
 
     @F.arrow_udf("string")
-    def extracted(html: pa.Array, slots: pa.Array) -> pa.Array:
+    def extracted(html: pa.Array, wrapper: pa.Array, weights: pa.Array) -> pa.Array:
         out = []
-        for page, own in zip(html, slots.to_pylist()):
-            kept = set(own or ())
-            out.append("\n\n".join(text for slot, text in text_slots(page.as_py() or "") if slot in kept))
+        for page, own, sizes in zip(html, wrapper.to_pylist(), weights.to_pylist()):
+            blocks = text_slots(page.as_py() or "")
+            slots = [slot for slot, _ in blocks]
+            kept = _article_of(json.dumps(fold(slots)), own, tuple(sizes)) if blocks else []
+            out.append("\n\n".join(blocks[i][1] for (at, size, end), flags in zip(runs(slots), kept) for i in range(at, end) if flags[(i - at) % size]))
         return pa.array(out, pa.string())
 
-    named = pages.withColumn("_host", _host(F.col("url")))
-    known = wrappers(pages).select(F.col("host").alias("_host"), F.col("slots").alias("_slots"))
-    return named.join(known, "_host", "left").withColumn("text", extracted("html", "_slots")).drop("_host", "_slots")
+    rows = pages.select(F.struct("*").alias("row"), _host(F.col("url")).alias("host")).join(wrappers(pages), "host", "left")
+    text = extracted("row.html", "wrapper", "weights").alias("text")
+    own = [text if name == "text" else F.col("row")[name].alias(name) for name in pages.columns]
+    return rows.select(*own, *([] if "text" in pages.columns else [text]))

@@ -234,6 +234,32 @@ def test_main_text_inside_blocks_whose_class_names_what_is_beside(spark):
     assert {(r["page_id"], r["text"]) for r in found} == {(i, f"A\n\n{prose(1)}") for i in range(2)}
 
 
+def test_main_text_keeps_every_block_whatever_a_host_repeats(spark):
+    menu = "<div><a href=/>Start</a> <a href=/n>News</a></div>"
+
+    def framed(inner):
+        return f"<html><body>{menu}{inner}<footer>end</footer></body></html>"
+
+    def text(i, title):
+        return [title, prose(i), "Quoted", prose(i + 500, 30)]
+
+    def body(blocks):
+        return f"<h1>{blocks[0]}</h1><p>{blocks[1]}</p><blockquote>{blocks[2]}</blockquote><p>{blocks[3]}</p>"
+
+    pages = {}
+    for i in range(12):
+        pages[i] = "titles", text(i, "Weekly report"), "<div>{}</div>"
+        pages[100 + i] = "templates", text(i, f"T{i}"), "<article>{}</article>" if i % 2 else "<div>{}</div>"
+        pages[200 + i] = "copies", text(1, "Same"), "<div>{}</div>"
+        pages[300 + i] = "mixed", text(1 if i < 10 else i, "Same"), "<section><div>{}</div></section>" if i < 10 else "<div>{}</div>"
+    rows = [(i, f"http://{host}.example/{i}", framed(block.format(body(own))), "kept", "too") for i, (host, own, block) in pages.items()]
+    found = html.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string, host string, wrapper string"))
+    assert found.columns == ["page_id", "url", "html", "host", "wrapper", "text"]
+    assert {r["page_id"]: r["text"] for r in found.collect()} == {i: "\n\n".join(own) for i, (_, own, _) in pages.items()}
+    assert {(r["host"], r["wrapper"]) for r in found.collect()} == {("kept", "too")}
+    assert html.main_text(found.limit(0)).count() == 0
+
+
 def test_wrapper_resolves_mismatches():
     one, other = html.fold(["a", "b", "b", "c"]), html.fold(["a", "b", "d", "e", "d", "e", "c"])
     assert html.readable(html.align(one, other)) in ("(a) (b)+ (d, e)* (c)", "(a) (b)* (b)? (d, e)* (c)", "(a) (b)* (d, e)* (c)")
