@@ -7,6 +7,10 @@ the whole sets of their word runs. The search starts with long prefixes and shor
 even the least similar pair found was likely enough to be found; large groups of close copies
 therefore can't hide that weaker pairs are missed. Groups that shorter prefixes leave as they
 are aren't compared again.
+
+A passage that many documents share, such as a licence, connects documents that aren't alike.
+Large groups are therefore divided before they are compared: two similar documents always share
+one of their rarest word runs, whatever tells which runs are rare, so long as both go by the same.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from marketlake.llm.words import mix, shingle_hashes
 
 BLOCK = 256
 TERMS_AT_ONCE = 4096
+TALLY_BITS = 20  # word runs of large groups are counted in a table of this fixed size (4 MB)
 
 
 def _keyed(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,6 +90,54 @@ def _word_sets(rows: DataFrame, size: int) -> DataFrame:
     return made.select("*", F.col("made.key").alias("found"), "made.runs").drop("made")
 
 
+def _tally_places(runs: np.ndarray, component: int) -> np.ndarray:
+    """Where the runs of a group's document are counted; rare runs may share a place."""
+    return (mix(runs, component % 2**64) >> np.uint64(64 - TALLY_BITS)).astype(np.int64)
+
+
+def _divided(sets: DataFrame, threshold: float) -> DataFrame:
+    """Divide groups of more than a block into those that share one of their rarest runs.
+
+    Documents that are alone afterwards are left out. No pair at `threshold` or more is parted:
+    such a pair shares that part of the larger set, so the rest of each set and one run more,
+    taken in one order of all runs, have a run in common.
+    """
+    large = written(sets.groupBy("component").count().where(F.col("count") > BLOCK).select("component"), "large-groups")
+    if large.isEmpty():
+        return sets
+    members = sets.join(large, "component", "left_semi")
+
+    def tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << TALLY_BITS, np.int64)
+        for batch in batches:
+            for component, own in zip(batch.column("component").to_pylist(), batch.column("runs")):
+                np.add.at(total, _tally_places(np.frombuffer(own.as_py(), np.uint64), component), 1)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["place", "n"])
+
+    counted = members.select("component", "runs").mapInArrow(tallied, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    tally = np.zeros(1 << TALLY_BITS, np.uint32)
+    tally[counted.column("place").to_numpy()] = np.minimum(counted.column("n").to_numpy(), 2**32 - 1)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pc.equal(batch.column("key"), batch.column("found")))  # another text may have the same id
+            few = []
+            for component, own in zip(batch.column("component").to_pylist(), batch.column("runs")):
+                runs = np.frombuffer(own.as_py(), np.uint64)
+                order = np.lexsort((runs, tally[_tally_places(runs, component)]))
+                few.append(runs[order[: len(runs) - int(np.ceil(threshold * len(runs) - 1e-9)) + 1]].view(np.int64))
+            owner = np.repeat(np.arange(len(few)), [len(own) for own in few])
+            numbers = [pa.array(batch.column(name).to_numpy()[owner]) for name in ("component", "key")]
+            yield pa.RecordBatch.from_arrays([*numbers, pa.array(np.concatenate([np.zeros(0, np.int64), *few]))], ["component", "key", "run"])
+
+    rare = members.select("component", "key", "found", "runs").mapInArrow(rarest, "component bigint, key bigint, run bigint")
+    shared = rare.groupBy("component", "run").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first != last")
+    near = components(rare.join(shared, ["component", "run"]).select("key", "first"))
+    again = members.drop("component").join(near.withColumnRenamed("node", "key"), "key")
+    return sets.join(large, "component", "left_anti").unionByName(again)
+
+
 def _common(sets: list[np.ndarray]) -> np.ndarray:
     """How many elements each two sets share, by products of incidence matrices."""
     values, place = np.unique(np.concatenate(sets), return_inverse=True)
@@ -152,7 +205,8 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, trees: i
             grown, kept = near.join(same, "component", "left_anti"), found.join(near.join(same, "component", "left_semi").select("key"), "key", "left_semi")
         members = grown.join(texts.select("key", "rep", "copies"), "key")
         read = docs.select(F.col("doc_id").alias("id"), "text").join(members, F.col("id").eqNullSafe(F.col("rep"))).drop("id", "rep")
-        cells = dealt(_word_sets(read, size), "component", "key", BLOCK)
+        sets = written(_word_sets(read, size), "word-runs")
+        cells = dealt(_divided(sets, threshold), "component", "key", BLOCK)
         compared = each_place(cells, _comparer(threshold), "key bigint, root bigint, links bigint, least double")
         found, groups = written(compared if groups is None else compared.unionByName(kept), "links"), near
         least = found.where("links > 0").agg(F.min("least")).first()[0] or threshold

@@ -28,7 +28,8 @@ LETTER = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
 PART = re.compile(f"[{SPACE}]*[{LETTER}]++(?![^{SPACE}.,;:!?])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 STABLE = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 MARGIN = 64  # longer than any special token, which a chunk's edge could cut
-REMEMBERED = 800_000
+REMEMBERED = 800_000  # parts of up to LONGEST_REMEMBERED characters, in all at most about 250 MB
+LONGEST_REMEMBERED = 32
 JOINED = 64
 
 
@@ -70,6 +71,9 @@ class Encoder:
                 self._remember(new[first : first + 4096], JOINED if self.separator else 1)
             ids = self.parts.__getitem__
             out += [b"".join(map(ids, own)) if own is not None else b"".join(self.spliced(text)) for text, own in zip(group, cut)]
+            for part in new:  # text without white space, as in Chinese, makes parts that are long and don't repeat
+                if len(part) > LONGEST_REMEMBERED:
+                    del self.parts[part]
         return out
 
     def _remember(self, parts: list[str], joined: int) -> None:

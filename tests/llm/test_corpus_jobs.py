@@ -54,6 +54,18 @@ def test_large_groups_are_compared_whole(spark, monkeypatch):
     assert {(r["class_id"], r["n_links"]) for r in found} == {(0, 29)}
 
 
+def test_a_passage_in_unlike_documents_causes_no_comparisons(spark, monkeypatch):
+    compared = []
+    deal = near_copies.dealt
+    monkeypatch.setattr(near_copies, "dealt", lambda rows, *rest: compared.append(rows.count()) or deal(rows, *rest))
+    passage = prose(7, 100)
+    texts = [(i, f"{passage} " + " ".join(f"w{i}x{k}" for k in range(50))) for i in range(1000)]
+    texts += [(1000 + i, f"{text} more") for i, text in texts[:20]]
+    found = near_copies.near_copies(documents(spark, texts)).collect()
+    assert {(r["doc_id"], r["class_id"], r["n_links"]) for r in found} == {(i, i % 1000, int(i % 1000 < 20)) for i, _ in texts}
+    assert sum(compared) < 500
+
+
 def test_close_copies_do_not_hide_that_weak_pairs_are_missed(spark):
     base = prose(6, 200).split()
     texts = [(i, " ".join([*base[:i], f"w{i}", *base[i + 1 :]])) for i in range(60)]
@@ -126,6 +138,14 @@ def test_spliced_ids_equal_whole_encoding(name):
     assert own.widened > 0
 
 
+def test_texts_without_spaces_are_not_remembered():
+    own = tokens.Encoder(tokens.tokenizer_path("word_bpe_49k.json"))
+    texts = ["".join(random.Random(i).choices("山水火木金土日月", k=2000)) for i in range(20)]
+    for text in texts:
+        assert own.encode_all([text, "two words"])[0] == np.array(own.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert set(own.parts) == {"two", " words"}
+
+
 def test_token_counts_and_packing_keep_every_token(spark):
     path = tokens.tokenizer_path("word_bpe_49k.json")
     texts = [(i, prose(i, 5 + 37 * i)) for i in range(40)] + [(50, None), (51, ""), (3, prose(3, 9))]
