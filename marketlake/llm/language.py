@@ -23,6 +23,9 @@ UNKNOWN = "und"
 LONGEST = 3
 CODE_BITS = 21  # of a code point, so that three fit exactly into 64 bits
 PIECE_CHARS = 1 << 18
+# Texts further than this from every profile (0: same order, 1: no n-gram in common) are in no
+# learned language. Texts in a learned one stay below 0.62; short lists vary more, so they get leeway.
+FARTHEST = 0.65
 
 
 @cache
@@ -70,17 +73,21 @@ class Profiles:
     ranks: np.ndarray
     length: int
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The nearest language and the confidence in it; (`und`, 0) without any letter."""
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """The nearest language, the confidence in it, and whether it is near enough to be the text's.
+
+        Without any letter, these are `und`, 0 and false.
+        """
         own = ranked(*ngram_counts(text or ""), self.length)
         if not len(own) or not self.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, False
         at = np.minimum(np.searchsorted(self.grams, own), len(self.grams) - 1)
         known = self.grams[at] == own
         places = np.where(known, self.ranks[:, at], self.length)
         apart = np.where(places < self.length, np.abs(places - np.arange(len(own))), self.length).mean(axis=1) / self.length
         best = int(np.argmin(apart))
-        return self.languages[best], float(1 / np.exp((apart[best] - apart) / 0.02).sum())
+        score = float(1 / np.exp((apart[best] - apart) / 0.02).sum())
+        return self.languages[best], score, bool(apart[best] <= FARTHEST + len(own) ** -0.5)
 
 
 def profiles_of(ranks: dict[str, np.ndarray], length: int) -> Profiles:
@@ -115,12 +122,16 @@ def train(docs: DataFrame, max_rows: int = 400, length: int = 400) -> Profiles:
 
 
 def identifier(profiles: Profiles) -> Callable[[Column], Column]:
-    """A column function: text to `lang` and the confidence `score`, 0 to 1."""
+    """A column function: text to `lang`, the confidence `score` (0 to 1), and `near`.
+
+    `near` is false where the text is far from all learned languages.
+    """
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, near boolean")
     def identified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             found = [profiles.predict(text.as_py()) for text in texts]
-            yield pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang", "score"])
+            kinds = (pa.string(), pa.float64(), pa.bool_())
+            yield pa.StructArray.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)], ["lang", "score", "near"])
 
     return lambda text: identified(F.lower(text))

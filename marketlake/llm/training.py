@@ -26,10 +26,13 @@ def sampled(rows: DataFrame, max_rows: int, by: str | None = None, key: str = "d
     """About `max_rows` rows (of each value of `by`), chosen by a hash of `key`.
 
     The share is computed from counts, so every task filters its own rows and no row is
-    ranked or moved. The same rows are chosen on every run.
+    ranked or moved. The same rows are chosen on every run. More than 10,000 values of `by`
+    are an error.
     """
     place = F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(1 << 40)) / float(1 << 40)
-    counts = rows.groupBy(*([by] if by else [])).count().limit(10_000).collect()
+    counts = rows.groupBy(*([by] if by else [])).count().limit(10_001).collect()
+    if len(counts) > 10_000:
+        raise ValueError(f"{by} has more than 10,000 values to sample by")
     shares = {row[0] if by else None: min(1.0, max_rows / max(row["count"], 1)) for row in counts}
     if not by:
         return rows.where(place < shares.get(None, 1.0))

@@ -226,6 +226,9 @@ def test_language_of_texts(spark):
     docs = documents(spark, [(1, None), (2, "12 !"), (3, prose(7, 100_000))])
     found = [(r["doc_id"], r["f"]["lang"]) for r in docs.select("doc_id", language.identifier(profiles)("text").alias("f")).collect()]
     assert sorted(found) == [(1, "und"), (2, "und"), (3, "aa")]
+    # Made-up text of a third language, in letters that the others don't use.
+    near = {make(600)[:size]: True for make in texts.values() for size in (5, 40, 400)} | {prose(8).translate(str.maketrans("aeiourstln", "бвгджзклмн")): False}
+    assert {text: profiles.predict(text)[2] for text in near} == near
 
 
 def test_main_text_without_and_with_article_element(spark):
