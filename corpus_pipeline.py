@@ -21,9 +21,9 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter: they are in no language."""
+    """Drop documents without any letter, and those far from every language in `lang`."""
     identified = language.identifier(language.train(docs))
-    return docs.where(identified("text")["lang"] != language.UNKNOWN)
+    return docs.where(identified("text")["near"])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
