@@ -81,3 +81,11 @@ def test_sheets_reduce_per_asset_key_before_the_name_join(spark):
     text = plan_text(queries.price_evolution(spark, data_dir("sf0.001")))
     assert re.search(r"Keys \[2\]: \[crypto_key#\d+L, date_key#\d+L\]", text), "facts are not reduced per key and day"
     assert re.search(r"Keys \[2\]: \[name#\d+, full_date#\d+\]", text), "no per-name aggregation"
+
+
+def test_records_move_into_envelopes_once_and_by_day(spark):
+    from marketlake.sources import bronze, feed
+
+    tables = feed.read_feed(spark, data_dir("sf0.001"))
+    plan = plan_text(bronze.build_envelopes(feed.counted_pages(tables.pages), tables.records))
+    assert "hashpartitioning(page_id" not in plan and "hashpartitioning(run_date" in plan
