@@ -89,3 +89,17 @@ def test_records_move_into_envelopes_once_and_by_day(spark):
     tables = feed.read_feed(spark, data_dir("sf0.001"))
     plan = plan_text(bronze.build_envelopes(feed.counted_pages(tables.pages), tables.records))
     assert "hashpartitioning(page_id" not in plan and "hashpartitioning(run_date" in plan
+
+
+def test_batch_keys_become_warehouse_keys_by_asset(spark):
+    """The assets are made up: two days number them differently."""
+    from marketlake.operators.warehouse import rekeyed_batches
+
+    batches = spark.createDataFrame([("d1", 1, "a"), ("d1", 2, "b"), ("d2", 1, "b")], "run_date string, crypto_key bigint, coin_id string")
+    assets = spark.createDataFrame([(70, "a"), (80, "b")], "crypto_key bigint, coin_id string")
+    facts = spark.createDataFrame(
+        [("d1", 1, 20250101, 1.0), ("d1", 2, 20250101, 2.0), ("d2", 1, 20250102, 3.0)],
+        "run_date string, crypto_key bigint, date_key bigint, current_price double",
+    )
+    got = {(r.current_price, r.crypto_key, r.fact_id) for r in rekeyed_batches(facts, batches, assets).collect()}
+    assert got == {(1.0, 70, 7020250101), (2.0, 80, 8020250101), (3.0, 80, 8020250102)}
