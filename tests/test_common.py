@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlake.operators.common import dense_number
+from marketlake.operators.common import dense_number, join_in_days
 from marketlake.operators.profile import exact_quantiles
 
 
@@ -90,3 +90,17 @@ def test_tiny_prices_and_ranges_keep_their_digits(spark):
     assert history == {"two": pytest.approx(2.6e-8)}
     detail = {(r["panel"], r["label"]): r["value"] for r in dashboard.asset_detail(facts, assets, calendar, ["one"]).collect()}
     assert detail["volatility", "one"] == pytest.approx(6e-9)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_in_days_finds_what_a_join_finds(spark, how):
+    rows = spark.createDataFrame(
+        [("d1", "a", 1), ("d1", "a", 2), ("d1", "b", 3), ("d2", "a", 4), ("d2", None, 5), (None, "a", 6)], "run_date string, id string, n int"
+    )
+    keyed = spark.createDataFrame(
+        [("d1", "a", 10, None), ("d1", "a", 11, "x"), ("d2", "b", 12, "y"), ("d2", None, 13, "z"), (None, "a", 14, "z")],
+        "run_date string, id string, key int, label string",
+    )
+    got = join_in_days(rows, keyed, "id", F.pmod(F.hash("id"), F.lit(3)), how)
+    wanted = rows.join(keyed, ["run_date", "id"], how).select(got.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, wanted.collect()))

@@ -103,3 +103,30 @@ def test_batch_keys_become_warehouse_keys_by_asset(spark):
     )
     got = {(r.current_price, r.crypto_key, r.fact_id) for r in rekeyed_batches(facts, batches, assets).collect()}
     assert got == {(1.0, 70, 7020250101), (2.0, 80, 8020250101), (3.0, 80, 8020250102)}
+
+
+def test_facts_move_once_on_their_way_into_gold_and_the_warehouse(spark):
+    from marketlake import schemas
+    from marketlake.operators.warehouse import rekeyed_batches
+    from marketlake.plans import pipeline
+
+    silver = spark.createDataFrame([], schemas.SILVER)
+    mapping = spark.createDataFrame([], "coin_id string, category_key bigint, platform_key bigint")
+    dim, _, fact, _ = pipeline.build_gold_frames(spark, silver, mapping)
+    assets = spark.createDataFrame([], schemas.DIM_CRYPTO)
+    for frame in (fact, rekeyed_batches(fact, dim, assets)):
+        moves = [line for line in plan_text(frame).splitlines() if "hashpartitioning(run_date" in line]
+        assert moves and all("_part" in line for line in moves)
+
+
+def test_placed_facts_are_written_as_they_lie(spark, scratch):
+    """One partition of made-up facts of two dates gives one file per date, written in a single stage."""
+    from marketlake.sources import lake
+
+    rows = spark.range(1000).selectExpr("id", "date_add(date'2025-01-01', cast(id % 2 as int)) as run_date").coalesce(1)
+    spark.sparkContext.setJobGroup("placed", "placed")
+    lake.write_partitions(rows, f"{scratch}/placed", placed=True)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("placed")
+    spark.sparkContext.setJobGroup("other", "other")
+    stages = [s for j in jobs for s in spark.sparkContext.statusTracker().getJobInfo(j).stageIds]
+    assert len(stages) == 1 and len(spark.read.parquet(f"{scratch}/placed").inputFiles()) == 2
