@@ -130,3 +130,45 @@ def test_placed_facts_are_written_as_they_lie(spark, scratch):
     spark.sparkContext.setJobGroup("other", "other")
     stages = [s for j in jobs for s in spark.sparkContext.statusTracker().getJobInfo(j).stageIds]
     assert len(stages) == 1 and len(spark.read.parquet(f"{scratch}/placed").inputFiles()) == 2
+
+
+def test_assets_of_a_day_move_once_on_their_way_into_gold(spark):
+    from pyspark.sql import functions as F
+
+    from marketlake import schemas
+    from marketlake.operators.gold import dim_crypto
+
+    silver = spark.createDataFrame([], schemas.SILVER)
+    mapping = F.broadcast(spark.createDataFrame([], "coin_id string, category_key bigint, platform_key bigint"))
+    moves = [line for line in plan_text(dim_crypto(silver, mapping, whole_days=True)).splitlines() if "hashpartitioning" in line]
+    assert len(moves) == 1 and "run_date" in moves[0]
+
+
+def test_assets_are_numbered_alike_in_whole_days_and_in_buckets(spark):
+    """The Silver rows and the mapping are made up; one asset comes twice and one is not mapped."""
+    from marketlake.operators.gold import dim_crypto
+
+    rows = [("d1", 7, "b", "B", "Bee"), ("d1", 2, "a", "A", "Ay"), ("d1", 1, "b", "B2", "Bee 2"), ("d2", 0, "a", "A", "Ay"), ("d2", 4, "c", "C", "Sea")]
+    silver = spark.createDataFrame(rows, "run_date string, pos bigint, coin_id string, symbol string, name string")
+    mapping = spark.createDataFrame([("a", 3, 2), ("b", 4, 1)], "coin_id string, category_key bigint, platform_key bigint")
+    whole, buckets = (sorted(map(tuple, dim_crypto(silver, mapping, whole_days=w).collect())) for w in (True, False))
+    assert whole == buckets
+    assert [r[:4] for r in whole] == [("d1", 1, "b", "Bee 2"), ("d1", 2, "a", "Ay"), ("d2", 1, "a", "Ay"), ("d2", 2, "c", "Sea")]
+
+
+def test_assets_are_written_into_gold_as_they_lie(spark, scratch):
+    """The Silver rows are made up: two days of 500 assets."""
+    from marketlake import schemas
+    from marketlake.plans import pipeline
+    from marketlake.sources import lake
+
+    day = "date_add(date'2025-01-01', cast(id % 2 as int))"
+    values = {"run_date": day, "pos": "id", "coin_id": "concat('c', id)", "symbol": "'S'", "name": "'N'", "collected_at": f"timestamp({day})"}
+    silver = spark.range(1000).selectExpr(*[f"{values.get(c, '1.0D')} as {c}" for c in schemas.SILVER_COLUMNS])
+    lake.write_partitions(silver, f"{scratch}/lying/silver")
+    mapping = spark.createDataFrame([], "coin_id string, category_key bigint, platform_key bigint")
+    dates = sorted(r[0] for r in silver.select("run_date").distinct().collect())
+    run = pipeline.run_gold(spark, f"{scratch}/lying/silver", f"{scratch}/lying/gold", dates, mapping)
+    assert run.accepted == dates
+    assets = lake.read_gold(spark, f"{scratch}/lying/gold", "dim_crypto")
+    assert assets.count() == 1000 and len(assets.inputFiles()) == 2
