@@ -16,13 +16,11 @@ from pyspark.sql import functions as F
 from marketlake.llm.tables import written
 
 
-def _starred(edges: DataFrame) -> DataFrame:
-    """One round over edges from a larger node `a` to a smaller node `b`."""
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = written(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "least")
-    larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-    least = larger.groupBy("a").agg(F.min("b").alias("m"))
-    smaller = larger.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
+def _starred(both: DataFrame, least: DataFrame) -> DataFrame:
+    """One round over edges in both directions, given the smallest of each node and its neighbours."""
+    larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    lowest = larger.groupBy("a").agg(F.min("b").alias("m"))
+    smaller = larger.join(lowest, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
     return smaller.select("e.*").where("a > b").distinct()
 
 
@@ -34,12 +32,12 @@ def components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
     """
     a, b = (F.col(name) for name in edges.columns)
     now = written(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where(a.isNotNull() & b.isNotNull() & (a != b)).distinct(), "edges")
-    before = None
     for _ in range(max_rounds):
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == before or not state[0]:
-            break
-        before, now = state, written(_starred(now), "stars")
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = written(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"), F.count("*").alias("n")), "least")
+        # Only stars are left once each edge is the only one to a smaller node and leads to a centre.
+        ends, outer, central = least.agg(F.sum("n"), F.expr("count_if(m < a)"), F.expr("sum(if(m = a, n, 0))")).first()
+        if not ends or ends == 2 * outer == 2 * central:
+            return least.select(F.col("a").alias("node"), F.col("m").alias("component"))
+        now = written(_starred(both, least.select("a", "m")), "stars")
+    raise RuntimeError(f"components did not settle in {max_rounds} rounds")

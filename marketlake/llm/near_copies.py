@@ -3,10 +3,9 @@
 An LSH forest proposes, exact comparison decides. Each document has several sequences of
 minimum hashes; documents that agree on the first few of a sequence stand together in its
 sorted prefix trie. Documents connected by shared prefixes are compared with one another, over
-the whole sets of their word runs. The search starts with long prefixes and shortens them until
-even the least similar pair found was likely enough to be found; large groups of close copies
-therefore can't hide that weaker pairs are missed. Groups that shorter prefixes leave as they
-are aren't compared again.
+the whole sets of their word runs. The forest is read at the longest prefix that finds a pair
+of the least similarity asked for with the wanted chance, so that every document is compared
+in one pass, however many close copies there are beside weaker pairs.
 
 A passage that many documents share, such as a licence, connects documents that aren't alike.
 Large groups are therefore divided before they are compared: two similar documents always share
@@ -158,7 +157,7 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _comparer(threshold: float):
-    """Links, the least similarity of each document's links, and a spanning set of edges in one place."""
+    """The number of each document's links and a spanning set of edges in one place."""
 
     def compare(rows: pa.Table, left: int, right: int) -> pa.RecordBatch:
         rows = rows.filter(pc.equal(rows.column("key"), rows.column("found")))  # another text may have the same id
@@ -174,8 +173,8 @@ def _comparer(threshold: float):
         if left != right:
             linked &= block[:, None] != block[None, :]
         root = links_within(linked)
-        arrays = [pa.array(ids), pa.array(ids[root]), pa.array((linked @ copies.astype(np.float64)).astype(np.int64)), pa.array(np.where(linked, alike, 1.0).min(axis=1, initial=1.0))]
-        return pa.RecordBatch.from_arrays(arrays, ["key", "root", "links", "least"])
+        arrays = [pa.array(ids), pa.array(ids[root]), pa.array((linked @ copies.astype(np.float64)).astype(np.int64))]
+        return pa.RecordBatch.from_arrays(arrays, ["key", "root", "links"])
 
     return compare
 
@@ -188,30 +187,21 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, trees: i
     documents with the same words, itself included. Case and punctuation do not count. A text
     of fewer than `size` words is one run of words. Texts without a word (nulls are empty
     texts) link only with equal ones. Rows that repeat an id, or have none, are documents of their own. Only
-    `doc_id` and `text` are read. `recall` is the chance at which the least
-    similar pair found (without any, one at `threshold`) must be found.
+    `doc_id` and `text` are read. `recall` is the chance at which a pair at `threshold` must be
+    found, as far as prefixes of one hash allow.
     """
     own = written(_signatures(docs, size, trees, depth), "signatures")
     texts = written(own.groupBy("key").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.min("lows").alias("lows")), "texts")
-    groups, found = None, None
-    for length in range(depth, 0, -1):
-        prefixes = F.array(*(F.struct(F.lit(t).alias("tree"), F.expr(f"substring(lows, {4 * depth * t + 1}, {4 * length})").alias("prefix")) for t in range(trees)))
-        leaves = texts.where("length(lows) > 0").select("key", F.explode(prefixes).alias("leaf")).select("key", "leaf.*")
-        shared = leaves.groupBy("tree", "prefix").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1")
-        near = components(leaves.join(shared, ["tree", "prefix"]).where("key != first").select("key", "first")).withColumnRenamed("node", "key")
-        grown = near
-        if groups is not None:  # groups only grow, so one with the same first key and size is the same
-            same = near.groupBy("component").count().join(groups.groupBy("component").count(), ["component", "count"]).select("component")
-            grown, kept = near.join(same, "component", "left_anti"), found.join(near.join(same, "component", "left_semi").select("key"), "key", "left_semi")
-        members = grown.join(texts.select("key", "rep", "copies"), "key")
-        read = docs.select(F.col("doc_id").alias("id"), "text").join(members, F.col("id").eqNullSafe(F.col("rep"))).drop("id", "rep")
-        sets = written(_word_sets(read, size), "word-runs")
-        cells = dealt(_divided(sets, threshold), "component", "key", BLOCK)
-        compared = each_place(cells, _comparer(threshold), "key bigint, root bigint, links bigint, least double")
-        found, groups = written(compared if groups is None else compared.unionByName(kept), "links"), near
-        least = found.where("links > 0").agg(F.min("least")).first()[0] or threshold
-        if 1 - (1 - min(least, 1.0) ** length) ** trees >= recall:
-            break
+    length = next((n for n in range(depth, 1, -1) if 1 - (1 - threshold**n) ** trees >= recall), 1)
+    prefixes = F.array(*(F.struct(F.lit(t).alias("tree"), F.expr(f"substring(lows, {4 * depth * t + 1}, {4 * length})").alias("prefix")) for t in range(trees)))
+    leaves = texts.where("length(lows) > 0").select("key", F.explode(prefixes).alias("leaf")).select("key", "leaf.*")
+    shared = leaves.groupBy("tree", "prefix").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1")
+    near = components(leaves.join(shared, ["tree", "prefix"]).where("key != first").select("key", "first")).withColumnRenamed("node", "key")
+    members = near.join(texts.select("key", "rep", "copies"), "key")
+    read = docs.select(F.col("doc_id").alias("id"), "text").join(members, F.col("id").eqNullSafe(F.col("rep"))).drop("id", "rep")
+    sets = written(_word_sets(read, size), "word-runs")
+    cells = dealt(_divided(sets, threshold), "component", "key", BLOCK)
+    found = written(each_place(cells, _comparer(threshold), "key bigint, root bigint, links bigint"), "links")
     grouped = components(found.where("key != root").select("key", "root")).withColumnRenamed("node", "key")
     links = found.groupBy("key").agg(F.sum("links").alias("links"))
     known = texts.drop("lows").join(grouped, "key", "left").join(links, "key", "left").withColumn("component", F.coalesce("component", "key"))

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from marketlake.llm import components as graph
 from marketlake.llm import html, language, mixing, near_copies, near_vectors, packing, quality, term_fingerprints, tokens, toxicity
 from marketlake.llm.components import components
 from pyspark.sql import functions as F
@@ -76,6 +77,24 @@ def test_close_copies_do_not_hide_that_weak_pairs_are_missed(spark):
     assert {(r["doc_id"], r["class_id"], r["n_links"]) for r in found} == {(i, i - i % 2, 1) for i in range(100, 220)}
 
 
+def test_weak_pairs_need_no_second_pass(spark, monkeypatch):
+    labels, write = [], near_copies.written
+    monkeypatch.setattr(near_copies, "written", lambda rows, label: labels.append(label) or write(rows, label))
+    own = prose(8, 104).split()  # the pair shares 90 of 110 runs, few enough to be missed by long prefixes
+    texts = [(1, " ".join(own)), (2, " ".join([*own[:20], "x", *own[21:60], "y", *own[61:]])), (3, " ".join(own))]
+    found = near_copies.near_copies(documents(spark, texts)).collect()
+    assert {(r["doc_id"], r["class_id"], r["n_links"]) for r in found} == {(1, 1, 2), (2, 1, 2), (3, 1, 2)}
+    assert labels.count("word-runs") == 1
+
+
+def test_stars_are_components_without_a_round(spark, monkeypatch):
+    labels, write = [], graph.written
+    monkeypatch.setattr(graph, "written", lambda rows, label: labels.append(label) or write(rows, label))
+    edges = spark.createDataFrame([(1, 2), (3, 1), (1, 3), (5, 9)], "a bigint, b bigint")
+    assert {(r["node"], r["component"]) for r in components(edges).collect()} == {(1, 1), (2, 1), (3, 1), (5, 5), (9, 5)}
+    assert "stars" not in labels
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 99), (99, 100), (7, 7), (200, 200), (None, 3)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
